@@ -62,7 +62,9 @@ def station_obs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(spark, clean, "station_obs_ingest", "readings", partition_cols=["date"]).drop("date")
 
 
-CHECKS = {
+def checks() -> dict:
+    """Named data-quality checks; each is true where a raw report fails it."""
+    return {
     "nan_temp": F.isnan("temp"),
     "sentinel_temp": F.col("temp") == F.lit(TEMP_SENTINEL),
     "temp_out_of_range": _outside("temp", *TEMP_RANGE),
@@ -71,16 +73,17 @@ CHECKS = {
     "off_hour": off_hour(),
     "received_before_observed": F.col("received_at") < F.col("datetime"),
     "null_temp": F.col("temp").isNull(),
-}
+    }
 
 
 def station_obs_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid and check, how many raw reports fail it (zeros included)."""
     obs = _obs(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("n_rows")] + [F.count(F.when(c, 1)).alias(n) for n, c in CHECKS.items()]
+    named = checks()
+    aggs = [F.count(F.lit(1)).alias("n_rows")] + [F.count(F.when(c, 1)).alias(n) for n, c in named.items()]
     per_grid = obs.groupBy("grid_id").agg(*aggs)
-    stack = ", ".join(f"'{n}', {n}" for n in CHECKS)
-    return per_grid.selectExpr("grid_id", f"stack({len(CHECKS)}, {stack}) as (check_name, n_failed)", "n_rows")
+    stack = ", ".join(f"'{n}', {n}" for n in named)
+    return per_grid.selectExpr("grid_id", f"stack({len(named)}, {stack}) as (check_name, n_failed)", "n_rows")
 
 
 def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
