@@ -71,17 +71,25 @@ def first_stations(obs: DataFrame, n: int = 4, keys: Sequence[str] = ("grid_id",
     return station_ranks(obs, keys).withColumn("selected", F.col("station_rank") <= F.lit(n))
 
 
+def rank_first_seen(per_station: DataFrame, keys: Sequence[str] = ("grid_id",)) -> DataFrame:
+    """Rank stations already reduced to one row per (keys, area) with
+    ``first_seen``; same order as ``station_ranks``."""
+    w = Window.partitionBy(*keys).orderBy(F.col("first_seen"), F.col("area"))
+    return per_station.withColumn("station_rank", F.row_number().over(w).cast("int"))
+
+
 def selected_readings(obs: DataFrame, n: int = 4, measures: Sequence[str] = ("temp", "ws", "humid", "rad"),
-                      keys: Sequence[str] = ("grid_id",)) -> DataFrame:
+                      keys: Sequence[str] = ("grid_id",), ranks: DataFrame | None = None) -> DataFrame:
     """Latest readings of each grid's first ``n`` stations, with ``station_rank``.
 
     The raw reports are cut to the selected station codes before the
     de-duplicating shuffle, so unselected stations never cross it. The
     selected list holds at most ``n`` rows per grid; Spark broadcasts it when
     its measured size is under the broadcast threshold and falls back to a
-    shuffle join otherwise.
+    shuffle join otherwise. ``ranks`` (keys, area, station_rank) may be
+    given when ``obs`` is only part of the reports, e.g. a few days.
     """
-    ranks = station_ranks(obs, keys).where(F.col("station_rank") <= F.lit(n))
+    ranks = (ranks if ranks is not None else station_ranks(obs, keys)).where(F.col("station_rank") <= F.lit(n))
     areas = ranks.select("area").distinct()
     pruned = obs.join(areas, "area", "left_semi")
     readings = latest_readings(pruned, measures=measures, extra=tuple(keys))

@@ -24,10 +24,14 @@ def targets_of(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["grid_id", "date"])
 
 
-def build_daily_table(targets: DataFrame, obs: DataFrame, prices: DataFrame) -> DataFrame:
+def build_daily_table(targets: DataFrame, obs: DataFrame, prices: DataFrame,
+                      ranks: DataFrame | None = None) -> DataFrame:
     """Targets with calendar parts (Monday 0), daily weather of the station
-    medians and clipped daily price statistics, one row per target row."""
-    weather = daily_temperature(hourly_filled(obs)).select("grid_id", "date", *WEATHER)
+    medians and clipped daily price statistics, one row per target row.
+
+    ``ranks`` (grid_id, area, station_rank) is given when ``obs`` holds only
+    some days' reports, so the station choice still reflects all reports."""
+    weather = daily_temperature(hourly_filled(obs, ranks=ranks)).select("grid_id", "date", *WEATHER)
     price = daily_prices(prices).select("grid_id", "date", *PRICE_STATS)
     base = targets_of(targets).withColumns(calendar_columns("date"))
     out = base.join(weather, ["grid_id", "date"], "left").join(price, ["grid_id", "date"], "left")

@@ -28,10 +28,10 @@ def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_obs")
 
 
-def selected_station_readings(obs: DataFrame, n: int = N_STATIONS) -> DataFrame:
+def selected_station_readings(obs: DataFrame, n: int = N_STATIONS, ranks: DataFrame | None = None) -> DataFrame:
     """Latest readings of each grid's first ``n`` stations; NULL radiation
     (night) counts as 0."""
-    r = stations.selected_readings(obs, n=n, measures=HOURLY_MEASURES, keys=KEYS)
+    r = stations.selected_readings(obs, n=n, measures=HOURLY_MEASURES, keys=KEYS, ranks=ranks)
     return r.withColumn("rad", F.coalesce(F.col("rad"), F.lit(0.0)))
 
 
@@ -43,10 +43,10 @@ def grid_spine(readings: DataFrame) -> DataFrame:
     return align.hourly_spine(bounds, KEYS, "_start", "_end", "datetime")
 
 
-def hourly_medians(obs: DataFrame, n: int = N_STATIONS) -> DataFrame:
+def hourly_medians(obs: DataFrame, n: int = N_STATIONS, ranks: DataFrame | None = None) -> DataFrame:
     """Per grid and spine hour, the median of each measure across the
     selected stations, with ``n_stations`` reporting a temperature."""
-    readings = selected_station_readings(obs, n)
+    readings = selected_station_readings(obs, n, ranks)
     med = stations.station_median(readings, HOURLY_MEASURES, KEYS, "datetime", count_of="temp")
     spine = grid_spine(readings)
     out = spine.join(med, [*KEYS, "datetime"], "left")
@@ -54,9 +54,9 @@ def hourly_medians(obs: DataFrame, n: int = N_STATIONS) -> DataFrame:
                       F.coalesce(F.col("n_stations"), F.lit(0)).cast("int").alias("n_stations"))
 
 
-def hourly_filled(obs: DataFrame, n: int = N_STATIONS) -> DataFrame:
+def hourly_filled(obs: DataFrame, n: int = N_STATIONS, ranks: DataFrame | None = None) -> DataFrame:
     """Median series with each NULL taking the next hour's value (one step)."""
-    med = hourly_medians(obs, n).drop("n_stations")
+    med = hourly_medians(obs, n, ranks).drop("n_stations")
     return align.fill_next(med, HOURLY_MEASURES, KEYS, "datetime", flag={"temp": "filled_temp"})
 
 
