@@ -14,13 +14,14 @@ afterwards, so nothing grows on the driver with the number of series.
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # LightGBM-style trial settings and how they map onto MLlib's GBTRegressor.
@@ -47,7 +48,7 @@ class BoostParams:
     max_rounds: int = 1000
     patience: int = 5
     seed: int = 0
-    exact_patience: bool = False
+    exact_patience: bool = True
 
     def with_seed(self, seed: int) -> "BoostParams":
         return replace(self, seed=seed)
@@ -123,20 +124,34 @@ def patience_stop(curve: Sequence[float], patience: int) -> tuple[int, int]:
 
 @dataclass
 class FitResult:
+    """A fitted ensemble and the number of its leading trees to use.
+
+    ``n_trees`` is the best round; ``model`` may hold more trees (grown to
+    see that later rounds did not help). ``curve`` is the weighted mean
+    validation loss after every round of ``model``.
+    """
     model: GBTRegressionModel
     n_trees: int
     curve: list[float] | None = None
 
 
+def initial_rounds(params: BoostParams) -> int:
+    """Rounds grown first: enough to see ``patience`` rounds past an early
+    best round; grown further (doubling) only when the curve still improves."""
+    return min(max(12, 3 * params.patience), params.max_rounds)
+
+
 def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
-                weight_col: str | None = "weight", chunk: int | None = None) -> FitResult:
+                weight_col: str | None = "weight") -> FitResult:
     """Fit boosted trees on ``train``, stopped on ``valid``.
 
-    With ``exact_patience`` the validation curve is read from fits of
-    growing length (``chunk``, doubling up to ``max_rounds``) until it shows
-    ``patience`` rounds without gain; the model is then refitted to the best
-    round (fits are deterministic for a seed). Otherwise MLlib's own rule
-    stops at the first round that does not improve validation loss.
+    With ``exact_patience`` (the default) the validation curve of every
+    round is read with ``evaluateEachIteration``; fitting stops once it
+    shows ``patience`` rounds without a new lowest loss, and the model keeps
+    its trees up to the best round. Fits are deterministic for a seed, so a
+    longer refit (when the curve is still improving) repeats the earlier
+    rounds exactly. Without it, MLlib's own rule stops at the first round
+    that does not improve validation loss.
     """
     if valid is None:
         model = _regressor(params, params.max_rounds, weight_col, None).fit(train)
@@ -145,21 +160,49 @@ def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
         both = train.withColumn("_is_valid", F.lit(False)).unionByName(valid.withColumn("_is_valid", F.lit(True)))
         model = _regressor(params, params.max_rounds, weight_col, "_is_valid").fit(both)
         return FitResult(model, model.getNumTrees)
-    rounds = min(chunk or max(16, 4 * params.patience), params.max_rounds)
+    rounds = initial_rounds(params)
     while True:
         model = _regressor(params, rounds, weight_col, None).fit(train)
-        curve = validation_curve(model, valid, params.loss, weight_col)
+        curve = validation_curve(model, valid, params.loss)
         stop, best = patience_stop(curve, params.patience)
         if stop < len(curve) or rounds >= params.max_rounds:
-            break
+            return FitResult(model, best, curve)
         rounds = min(rounds * 2, params.max_rounds)
-    if best != len(curve):
-        model = _regressor(params, best, weight_col, None).fit(train)
-    return FitResult(model, model.getNumTrees, curve)
 
 
-def validation_curve(model: GBTRegressionModel, df: DataFrame, loss: str = "squared",
-                     weight_col: str | None = "weight") -> list[float]:
+def predict(fit: FitResult, df: DataFrame, features: str = "vec", name: str = "prediction") -> DataFrame:
+    """Predictions of the first ``fit.n_trees`` trees: the weighted sum of
+    their outputs, which is what the ensemble predicts when cut there."""
+    if fit.n_trees >= fit.model.getNumTrees:
+        return fit.model.transform(df.drop(name)) if name == "prediction" else \
+            fit.model.transform(df).withColumnRenamed("prediction", name)
+    out = df
+    parts = []
+    for i, (tree, w) in enumerate(zip(fit.model.trees[:fit.n_trees], fit.model.treeWeights[:fit.n_trees])):
+        col = f"_tree{i}"
+        out = tree.copy().setFeaturesCol(features).setPredictionCol(col).transform(out)
+        parts.append(F.col(col) * F.lit(float(w)))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return out.withColumn(name, total).drop(*[f"_tree{i}" for i in range(len(parts))])
+
+
+def save_fit(spark: SparkSession, fit: FitResult, path: str) -> None:
+    """Save the model under ``path/model`` and the number of trees to use
+    under ``path/kept``; ``load_fit`` reads both back."""
+    fit.model.write().overwrite().save(posixpath.join(path, "model"))
+    (spark.createDataFrame([(fit.n_trees,)], "n_trees int").coalesce(1)
+     .write.mode("overwrite").json(posixpath.join(path, "kept")))
+
+
+def load_fit(spark: SparkSession, path: str) -> FitResult:
+    model = GBTRegressionModel.load(posixpath.join(path, "model"))
+    kept = spark.read.schema("n_trees int").json(posixpath.join(path, "kept")).first()[0]
+    return FitResult(model, kept)
+
+
+def validation_curve(model: GBTRegressionModel, df: DataFrame, loss: str = "squared") -> list[float]:
     """Weighted mean loss of every prefix of the ensemble (round 1..n)."""
     return list(model.evaluateEachIteration(df, loss))
 
@@ -170,19 +213,19 @@ def weight_factor(df: DataFrame, weight_col: str = "weight") -> float:
     return float(df.agg(F.avg(weight_col)).first()[0] or 1.0)
 
 
-def fit_losses(model: GBTRegressionModel, train: DataFrame, valid: DataFrame,
-               weight_col: str = "weight") -> DataFrame:
-    """One-row frame with ``train_loss`` and ``valid_loss``: sqrt of the mean
-    of weight * error^2, which is the RMSSE pooled over series when the
-    weight is 1 / scale. Computed in one pass."""
-    both = train.withColumn("_v", F.lit(False)).unionByName(valid.withColumn("_v", F.lit(True)))
-    p = model.transform(both)
-    e2 = F.col(weight_col) * (F.col("prediction") - F.col("label")) ** 2
+def scaled_loss(curve: list[float], rounds: int, mean_weight: float) -> float:
+    """Root of the mean of weight * squared error after ``rounds`` trees:
+    the RMSSE pooled over series when the weight is 1 / scale."""
+    return math.sqrt(max(curve[rounds - 1], 0.0) * mean_weight)
 
-    def loss(flag):
-        return F.sqrt(F.try_divide(F.sum(F.when(F.col("_v") == flag, e2)),
-                                   F.count(F.when(F.col("_v") == flag, 1)).cast("double")))
-    return p.agg(loss(False).alias("train_loss"), loss(True).alias("valid_loss"))
+
+def fit_losses(fit: FitResult, train: DataFrame, valid: DataFrame, weight_col: str = "weight",
+               loss: str = "squared") -> tuple[float, float]:
+    """(train_loss, valid_loss) at the kept round, from the per-round curves."""
+    valid_curve = fit.curve or validation_curve(fit.model, valid, loss)
+    train_curve = validation_curve(fit.model, train, loss)
+    return (scaled_loss(train_curve, fit.n_trees, weight_factor(train, weight_col)),
+            scaled_loss(valid_curve, fit.n_trees, weight_factor(valid, weight_col)))
 
 
 def _gigabytes(text: str) -> float:
@@ -216,27 +259,24 @@ def run_parallel(tasks: Iterable[Callable[[], object]], parallelism: int = 8) ->
         return list(pool.map(lambda t: t(), tasks))
 
 
-def trial_settings(trials: DataFrame, study: str, rank: int) -> dict[str, str] | None:
-    """Settings of the trial at ``rank`` (0 = best) of ``study``; ``None``
-    when the study has no such trial. Only that one trial reaches the driver."""
+def trial_settings(trials: DataFrame, ranks: Sequence[int]) -> dict[tuple[str, int], dict[str, str]]:
+    """Settings of the trials at ``ranks`` (0 = best) of every study, keyed
+    by (study, rank). One ranked query; only those trials reach the driver
+    (at most ``len(ranks)`` per study)."""
     from gridcast.operators.ensemble import rank_trials
-    row = (rank_trials(trials.where(F.col("study") == study)).where(F.col("trial_rank") == rank)
-           .select("params").limit(1).collect())
-    return dict(row[0]["params"]) if row else None
+    rows = (rank_trials(trials).where(F.col("trial_rank").isin(list(ranks)))
+            .select("study", "trial_rank", "params").collect())
+    return {(r["study"], r["trial_rank"]): dict(r["params"]) for r in rows}
 
 
-def study_settings(trials: DataFrame, target: str, horizon: int | None, rank: int) -> dict[str, str] | None:
-    """Settings for a (target, horizon): the per-horizon study ``<target>_hNN``
-    if it has the rank, else the target's study, else its best trial."""
+def study_settings(chosen: dict[tuple[str, int], dict[str, str]], target: str, horizon: int | None,
+                   rank: int) -> dict[str, str] | None:
+    """Settings for a (target, horizon) from ``trial_settings``: the
+    per-horizon study ``<target>_hNN`` if it has the rank, else the target's
+    study, else the best trial of either; ``None`` when neither study exists."""
     names = ([f"{target}_h{horizon:02d}"] if horizon is not None else []) + [target]
-    for name in names:
-        s = trial_settings(trials, name, rank)
-        if s is not None:
-            return s
-    for name in names:
-        s = trial_settings(trials, name, 0)
-        if s is not None:
-            return s
+    for r in (rank, 0):
+        for name in names:
+            if (name, r) in chosen:
+                return chosen[(name, r)]
     return None
-
-

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import align, ensemble, features, splits
 from gridcast.operators.forecast import (BoostParams, fit_boosted, fit_losses, fit_parallelism, params_from_trial,
-                                         run_parallel, study_settings, validation_curve, vectorise)
+                                         patience_stop, predict, run_parallel, save_fit, study_settings,
+                                         trial_settings,
+                                         validation_curve, vectorise, weight_factor)
 from gridcast.operators.metrics import one_step_scale
 from gridcast.plans.daily import daily_table_frame, targets_of
 from gridcast.plans.market import INSTRUMENTS, build_market_table, parsed_quotes
@@ -105,10 +107,18 @@ def scoring_rows(table: DataFrame, window) -> DataFrame:
     return vectorise(features.latest_features(table, window, KEYS, "date"))
 
 
-def _settings(spec: EnsembleSpec, trials: DataFrame, horizon: int) -> dict[str, str] | None:
+def _settings(spec: EnsembleSpec, chosen: dict, horizon: int) -> dict[str, str] | None:
     if spec.trial_rank is None:
         return dict(spec.fixed)
-    return study_settings(trials, spec.target, horizon, spec.trial_rank)
+    return study_settings(chosen, spec.target, horizon, spec.trial_rank)
+
+
+def horizon_frames(samples: DataFrame, horizons: list[int]) -> dict[int, DataFrame]:
+    """One cached frame per horizon of a table written partitioned by
+    horizon. Each reads only its horizon's files, so the fits of a horizon
+    (every seed and fold) share one small cached frame instead of filtering
+    a cache of all horizons in every job."""
+    return {h: samples.where(F.col("horizon") == h).drop("horizon").cache() for h in horizons}
 
 
 def _write_one(df: DataFrame, root: str, **parts) -> None:
@@ -135,25 +145,29 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
     samples = vectorise(samples.join(series_weights(table, spec.target), KEYS, "left")
                         .withColumn("weight", F.coalesce("weight", F.lit(1.0))))
     samples = materialise(spark, samples.select("grid_id", "origin", "horizon", "fold", "vec", "label", "weight"),
-                          job, "samples", partition_cols=["horizon"]).cache()
+                          job, "samples", partition_cols=["horizon"])
+    by_horizon = horizon_frames(samples, spec.horizons)
     scoring = scoring_rows(table, spec.window).select("grid_id", "origin", "vec").cache()
     pred_root, loss_root = work_path(spark, job, "predictions"), work_path(spark, job, "losses")
     model_root = work_path(spark, job, "models")
-    settings = {h: _settings(spec, trials, h) for h in spec.horizons}
+    chosen = trial_settings(trials, [spec.trial_rank, 0]) if spec.trial_rank is not None else {}
+    settings = {h: _settings(spec, chosen, h) for h in spec.horizons}
 
     def task(seed: int, h: int, fold: int):
         def run():
             params = params_from_trial(settings[h], BoostParams(patience=spec.patience)).with_seed(seed)
-            rows = samples.where(F.col("horizon") == h)
+            rows = by_horizon[h]
             train, valid = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
             fit = fit_boosted(train, valid, params)
-            pred = fit.model.transform(scoring).select(
+            pred = predict(fit, scoring).select(
                 "grid_id", F.date_add("origin", h).alias("target_date"), "prediction")
             _write_one(pred, pred_root, seed=seed, horizon=h, fold=fold)
-            loss = fit_losses(fit.model, train, valid).withColumn("n_trees", F.lit(fit.n_trees))
+            train_loss, valid_loss = fit_losses(fit, train, valid)
+            loss = spark.createDataFrame([(train_loss, valid_loss, fit.n_trees)],
+                                         "train_loss double, valid_loss double, n_trees int")
             _write_one(loss, loss_root, seed=seed, horizon=h, fold=fold)
             if save_models:
-                fit.model.write().overwrite().save(posixpath.join(model_root, f"seed={seed}", f"horizon={h}",
+                save_fit(spark, fit, posixpath.join(model_root, f"seed={seed}", f"horizon={h}",
                                                                   f"fold={fold}"))
         return run
 
@@ -245,23 +259,24 @@ def fit_boosted_supply(spark: SparkSession, data_dir: str, horizon: int = 7, job
     table = model_table(spark, data_dir, job)
     s = _holdout_samples(table, "supply", [horizon]).cache()
     train, valid = s.where(F.col("role") == "train"), s.where(F.col("role") == "valid")
-    params = BoostParams(max_rounds=max_rounds, patience=patience, exact_patience=True)
+    params = BoostParams(max_rounds=max_rounds, patience=patience)
     return fit_boosted(train, valid, params), train, valid
 
 
 def fit_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the h = 7 supply model with patience 5; report its losses and save it."""
     fit, train, valid = fit_boosted_supply(spark, data_dir)
-    fit.model.write().overwrite().save(work_path(spark, "fit_boosted", "model"))
-    out = fit_losses(fit.model, train, valid)
-    return out.select(F.lit("supply").alias("target"), F.lit(0).alias("seed"), F.lit(7).alias("horizon"),
-                      F.lit(0).alias("fold"), "train_loss", "valid_loss", F.lit(fit.n_trees).alias("n_trees"))
+    save_fit(spark, fit, work_path(spark, "fit_boosted", "model"))
+    train_loss, valid_loss = fit_losses(fit, train, valid)
+    return spark.createDataFrame(
+        [("supply", 0, 7, 0, train_loss, valid_loss, fit.n_trees)],
+        "target string, seed int, horizon int, fold int, train_loss double, valid_loss double, n_trees int")
 
 
 def patience_round_choice(spark: SparkSession, data_dir: str, rounds: int = 1000, patience: int = 5) -> DataFrame:
     """The full validation curve of the h = 7 supply model, the round chosen
     with true patience marked; the model is refitted to that length."""
-    from gridcast.operators.forecast import _regressor, patience_stop, weight_factor
+    from gridcast.operators.forecast import _regressor
     table = model_table(spark, data_dir, "patience_round_choice")
     s = _holdout_samples(table, "supply", [7]).cache()
     train, valid = s.where(F.col("role") == "train"), s.where(F.col("role") == "valid")
@@ -291,13 +306,13 @@ def cv_bagged_fit(spark: SparkSession, data_dir: str, horizon: int = 7, k: int =
     s = materialise(spark, s.select("grid_id", "origin", "fold", "vec", "label", "weight"), job, "samples").cache()
     scoring = scoring_rows(table, SUPPLY_WINDOW).select("grid_id", "origin", "vec").cache()
     root = work_path(spark, job, "predictions")
-    params = BoostParams(patience=5, exact_patience=True)
+    params = BoostParams(patience=5)
 
     def task(fold: int):
         def run():
             fit = fit_boosted(s.where(F.col("fold") != fold), s.where(F.col("fold") == fold), params)
-            pred = fit.model.transform(scoring).select("grid_id", F.date_add("origin", horizon).alias("target_date"),
-                                                       "prediction")
+            pred = predict(fit, scoring).select("grid_id", F.date_add("origin", horizon).alias("target_date"),
+                                                "prediction")
             _write_one(pred, root, fold=fold)
         return run
 
@@ -323,20 +338,24 @@ def direct_models(spark: SparkSession, data_dir: str, table: DataFrame, targets:
     frames = {}
     for target in targets:
         s = _holdout_samples(table, target, HORIZONS).where(F.col("role") != "discard")
-        frames[target] = materialise(spark, s.select("grid_id", "origin", "horizon", "role", "vec", "label", "weight"),
-                                     job, f"samples/target={target}", partition_cols=["horizon"]).cache()
-    settings = {(t, h): (study_settings(trials, t, h, trial_rank) if trial_rank is not None else None)
+        written = materialise(spark, s.select("grid_id", "origin", "horizon", "role", "vec", "label", "weight"),
+                              job, f"samples/target={target}", partition_cols=["horizon"])
+        frames[target] = horizon_frames(written, HORIZONS)
+    chosen = trial_settings(trials, [trial_rank, 0]) if trial_rank is not None else {}
+    settings = {(t, h): (study_settings(chosen, t, h, trial_rank) if trial_rank is not None else None)
                 for t in targets for h in HORIZONS}
 
     def task(target: str, h: int):
         def run():
-            rows = frames[target].where(F.col("horizon") == h)
+            rows = frames[target][h]
             train, valid = rows.where(F.col("role") == "train"), rows.where(F.col("role") == "valid")
+            if train.isEmpty() or valid.isEmpty():
+                return
             fit = fit_boosted(train, valid, params_from_trial(settings[(target, h)], BoostParams(patience=patience)))
-            pred = fit.model.transform(scoring).select("grid_id", F.date_add("origin", h).alias("target_date"),
-                                                       "prediction")
+            pred = predict(fit, scoring).select("grid_id", F.date_add("origin", h).alias("target_date"),
+                                                "prediction")
             _write_one(pred, pred_root, target=target, horizon=h)
-            mae = fit.model.transform(valid).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("valid_mae"))
+            mae = predict(fit, valid).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("valid_mae"))
             _write_one(mae.withColumn("n_trees", F.lit(fit.n_trees)), loss_root, target=target, horizon=h)
         return run
 
@@ -368,12 +387,12 @@ def single_model_all_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = frame.withColumn("features", F.concat("features", F.array(F.col("horizon").cast("double"))))
     frame = materialise(spark, vectorise(frame).select("role", "vec", "label", "weight"), job, "samples").cache()
     fit = fit_boosted(frame.where(F.col("role") == "train"), frame.where(F.col("role") == "valid"), BoostParams())
-    fit.model.write().overwrite().save(work_path(spark, job, "model"))
+    save_fit(spark, fit, work_path(spark, job, "model"))
     latest = features.latest_features(table, SUPPLY_WINDOW, KEYS, "date")
     scoring = latest.select("grid_id", "origin", "features", F.explode(F.array(*[F.lit(h) for h in HORIZONS]))
                             .alias("horizon"))
     scoring = scoring.withColumn("features", F.concat("features", F.array(F.col("horizon").cast("double"))))
-    pred = fit.model.transform(vectorise(scoring))
+    pred = predict(fit, vectorise(scoring))
     return pred.select("grid_id", F.col("horizon").cast("int"), F.date_add("origin", F.col("horizon")).alias(
         "target_date"), "prediction")
 
@@ -412,7 +431,7 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, parallelism: int | No
         def run():
             rows = complete.withColumn("label", F.col(target)).withColumn("weight", F.lit(1.0))
             fit = fit_boosted(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold), BoostParams())
-            _write_one(fit.model.transform(future).select("grid_id", "date", "prediction"), root,
+            _write_one(predict(fit, future).select("grid_id", "date", "prediction"), root,
                        target=target, fold=fold)
         return run
 
