@@ -60,7 +60,12 @@ def station_ranks(obs: DataFrame, keys: Sequence[str] = ("grid_id",)) -> DataFra
     only one small row per station and task crosses the shuffle; the ranking
     window then sees one row per station.
     """
-    per_station = obs.groupBy(*keys, "area").agg(
+    # Keys and codes are never NULL in the reports; saying so once keeps
+    # every use of the ranking identical, so Spark reuses its shuffle.
+    present = obs.where(F.col("area").isNotNull())
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    per_station = present.groupBy(*keys, "area").agg(
         F.min("datetime").alias("first_seen"), F.count(F.lit(1)).alias("n_rows"))
     w = Window.partitionBy(*keys).orderBy(F.col("first_seen"), F.col("area"))
     return per_station.withColumn("station_rank", F.row_number().over(w).cast("int"))
@@ -91,7 +96,8 @@ def selected_readings(obs: DataFrame, n: int = 4, measures: Sequence[str] = ("te
     """
     ranks = (ranks if ranks is not None else station_ranks(obs, keys)).where(F.col("station_rank") <= F.lit(n))
     areas = ranks.select("area").distinct()
-    pruned = obs.join(areas, "area", "left_semi")
+    present = obs.where(F.col("area").isNotNull() & F.col("datetime").isNotNull())
+    pruned = present.join(areas, "area", "left_semi")
     readings = latest_readings(pruned, measures=measures, extra=tuple(keys))
     return readings.join(ranks.select(*keys, "area", "station_rank"), [*keys, "area"], "inner")
 

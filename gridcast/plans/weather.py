@@ -48,7 +48,9 @@ def hourly_medians(obs: DataFrame, n: int = N_STATIONS, ranks: DataFrame | None
     selected stations, with ``n_stations`` reporting a temperature."""
     readings = selected_station_readings(obs, n, ranks)
     med = stations.station_median(readings, HOURLY_MEASURES, KEYS, "datetime", count_of="temp")
-    spine = grid_spine(readings)
+    # Bounds come from the medians (one row per grid and reported hour), so
+    # the reports are read and de-duplicated once, not once more for the spine.
+    spine = grid_spine(med)
     out = spine.join(med, [*KEYS, "datetime"], "left")
     return out.select(*KEYS, "datetime", *HOURLY_MEASURES,
                       F.coalesce(F.col("n_stations"), F.lit(0)).cast("int").alias("n_stations"))
