@@ -138,7 +138,7 @@ class FitResult:
 def initial_rounds(params: BoostParams) -> int:
     """Rounds grown first: enough to see ``patience`` rounds past an early
     best round; grown further (doubling) only when the curve still improves."""
-    return min(max(12, 3 * params.patience), params.max_rounds)
+    return min(max(8, 2 * params.patience + 2), params.max_rounds)
 
 
 def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,

@@ -49,8 +49,8 @@ def daily_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily table and write it partitioned by grid; rewriting a
-    grid replaces its rows."""
+    """Build the daily table and write it partitioned by grid, replacing
+    any earlier version of the table."""
     return materialise(spark, daily_table_frame(spark, data_dir), "daily_table", "table",
                        partition_cols=["grid_id"])
 

@@ -28,7 +28,7 @@ from gridcast.plans.daily import daily_table_frame, targets_of
 from gridcast.plans.market import INSTRUMENTS, build_market_table, parsed_quotes
 from gridcast.plans.scoring import TARGETS, last_dates
 from gridcast.plans.supervised import daily_spine_table
-from gridcast.session import work_path
+from gridcast.session import run_name, work_path
 from gridcast.sources.store import materialise
 from gridcast.sources.tables import read_table
 
@@ -135,7 +135,7 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
     one model trained on the other folds and stopped on its own, predicting
     from the latest window; the forecast is the mean over seeds of the mean
     over folds. Fold losses and their summary are written beside it."""
-    job = job or f"ensemble_forecast_{spec.target}"
+    job = job or run_name(f"ensemble_forecast_{spec.target}")
     table = table if table is not None else model_table(spark, data_dir, job)
     trials = read_table(spark, data_dir, "tuning_trials").dropDuplicates(["trial_id"])
     samples = samples_for(table, spec.window, spec.target, spec.horizons)
@@ -207,7 +207,7 @@ def forecast_sheet(spark: SparkSession, data_dir: str, parallelism: int | None =
     """The filled forecast sheet: 28 days of actuals, then the four targets
     forecast 7 to 34 days ahead by their ensembles. Written as CSV with a
     header; fold losses and the trained models are kept."""
-    job = "forecast_sheet"
+    job = run_name("forecast_sheet")
     table = model_table(spark, data_dir, job)
     parts = []
     for target, spec in SPECS.items():
@@ -252,11 +252,11 @@ def _holdout_samples(table: DataFrame, target: str, horizons: list[int], past: i
                      .withColumn("weight", F.coalesce("weight", F.lit(1.0))))
 
 
-def fit_boosted_supply(spark: SparkSession, data_dir: str, horizon: int = 7, job: str = "fit_boosted",
+def fit_boosted_supply(spark: SparkSession, data_dir: str, horizon: int = 7, job: str | None = None,
                        max_rounds: int = 1000, patience: int = 5):
     """One supply model at one horizon on all grids, stopped with true
     patience on the holdout; returns (fit, train, valid)."""
-    table = model_table(spark, data_dir, job)
+    table = model_table(spark, data_dir, job or run_name("fit_boosted"))
     s = _holdout_samples(table, "supply", [horizon]).cache()
     train, valid = s.where(F.col("role") == "train"), s.where(F.col("role") == "valid")
     params = BoostParams(max_rounds=max_rounds, patience=patience)
@@ -266,7 +266,7 @@ def fit_boosted_supply(spark: SparkSession, data_dir: str, horizon: int = 7, job
 def fit_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the h = 7 supply model with patience 5; report its losses and save it."""
     fit, train, valid = fit_boosted_supply(spark, data_dir)
-    save_fit(spark, fit, work_path(spark, "fit_boosted", "model"))
+    save_fit(spark, fit, work_path(spark, run_name("fit_boosted"), "model"))
     train_loss, valid_loss = fit_losses(fit, train, valid)
     return spark.createDataFrame(
         [("supply", 0, 7, 0, train_loss, valid_loss, fit.n_trees)],
@@ -277,7 +277,8 @@ def patience_round_choice(spark: SparkSession, data_dir: str, rounds: int = 1000
     """The full validation curve of the h = 7 supply model, the round chosen
     with true patience marked; the model is refitted to that length."""
     from gridcast.operators.forecast import _regressor
-    table = model_table(spark, data_dir, "patience_round_choice")
+    job = run_name("patience_round_choice")
+    table = model_table(spark, data_dir, job)
     s = _holdout_samples(table, "supply", [7]).cache()
     train, valid = s.where(F.col("role") == "train"), s.where(F.col("role") == "valid")
     params = BoostParams(max_rounds=rounds, patience=patience)
@@ -287,7 +288,7 @@ def patience_round_choice(spark: SparkSession, data_dir: str, rounds: int = 1000
     t = [(x * ft) ** 0.5 for x in validation_curve(model, train)]
     _, best = patience_stop(v, patience)
     refit = _regressor(params, best, "weight", None).fit(train)
-    refit.write().overwrite().save(work_path(spark, "patience_round_choice", "model"))
+    refit.write().overwrite().save(work_path(spark, job, "model"))
     rows = [(i + 1, t[i], v[i], i + 1 == best) for i in range(len(v))]
     return spark.createDataFrame(rows, "round_no int, train_loss double, valid_loss double, chosen boolean")
 
@@ -297,7 +298,7 @@ def cv_bagged_fit(spark: SparkSession, data_dir: str, horizon: int = 7, k: int =
     """Ten contiguous-fold models for supply at h = 7, each stopped on its own
     fold with patience 5; the forecast is the mean of the fold models (no
     refit). One row per (grid, fold) and one per grid with fold NULL."""
-    job = "cv_bagged_fit"
+    job = run_name("cv_bagged_fit")
     table = model_table(spark, data_dir, job)
     s = samples_for(table, SUPPLY_WINDOW, "supply", [horizon])
     s = splits.kfold_blocks(s, k, ["grid_id", "horizon"])
@@ -371,14 +372,14 @@ def direct_models(spark: SparkSession, data_dir: str, table: DataFrame, targets:
 
 def direct_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply and the three daily temperatures, each horizon 7..34 by its own model."""
-    job = "direct_forecast"
+    job = run_name("direct_forecast")
     return direct_models(spark, data_dir, model_table(spark, data_dir, job), DRIVERS, job)
 
 
 def single_model_all_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """One supply model for all horizons with the horizon as a feature,
     weighted by 1 / scale per grid, stopped on the holdout 'valid' origins."""
-    job = "single_model_all_horizons"
+    job = run_name("single_model_all_horizons")
     table = model_table(spark, data_dir, job)
     s = _holdout_samples(table, "supply", HORIZONS).where(F.col("role") != "discard")
     frame = features.supervised_frame(table.withColumn("_label", F.col("raw_supply")), SUPPLY_WINDOW, "_label",
@@ -407,7 +408,7 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, parallelism: int | No
     applies them to the stage-one forecasts of each future date. Writes the
     filled template."""
     from gridcast.functions.scalar import calendar_columns
-    job = "two_stage_forecast"
+    job = run_name("two_stage_forecast")
     table = model_table(spark, data_dir, job)
     stage1 = direct_models(spark, data_dir, table, DRIVERS, f"{job}/stage1", parallelism)
     drivers = (stage1.groupBy("grid_id", F.col("target_date").alias("date"))

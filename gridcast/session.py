@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -62,3 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder for one job's outputs."""
     return posixpath.join(checkpoint_root(spark), "gridcast", *parts)
+
+
+def run_name(job: str) -> str:
+    """``<job>/run-<UTC time>-<random>``: a folder of its own for one run of
+    a job, so outputs read back by the run never include another run's."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -15,12 +15,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], replace_all: bool = True) -> None:
     """Write Parquet partitioned by ``partition_cols``.
 
-    Dynamic partition overwrite replaces exactly the partitions present in
-    ``df`` and leaves the others alone, so rewriting one grid (or one day)
-    replaces its rows and never duplicates them.
+    By default the whole table is replaced, as a batch job that recomputed
+    every row should. With ``replace_all=False`` only the partitions present
+    in ``df`` are replaced (dynamic partition overwrite) and the others stay,
+    which is how incremental jobs update a day or a grid in place.
 
     The data is not shuffled onto one task per partition value (a hot grid
     or a busy day would then be written by a single task); each task sorts
@@ -28,6 +29,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     """
     (df.sortWithinPartitions(*partition_cols)
        .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))
