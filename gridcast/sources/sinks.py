@@ -23,11 +23,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
     in ``df`` are replaced (dynamic partition overwrite) and the others stay,
     which is how incremental jobs update a day or a grid in place.
 
-    The data is not shuffled onto one task per partition value (a hot grid
-    or a busy day would then be written by a single task); each task sorts
-    its own rows by the partition columns and writes one file per value.
+    Rows are rebalanced on the partition columns before the write: adaptive
+    execution gathers each value's rows into few tasks (few files per
+    partition instead of one per task and value) and splits a value that is
+    too large for one task, so a hot grid or a busy day is still written by
+    several tasks.
     """
-    (df.sortWithinPartitions(*partition_cols)
+    (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
        .partitionBy(*partition_cols)
