@@ -106,17 +106,24 @@ def _measure_tuple():
 
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station hours whose report was revised, with first and last temperature received."""
-    obs = _obs(spark, data_dir).select("area", "datetime", "received_at", *MEASURES).repartition("area", "datetime")
+    """Station hours whose report was revised, with first and last temperature received.
+
+    One aggregate per (area, datetime), partial on the map side, so many
+    copies of one report collapse before the shuffle instead of gathering
+    in one task. The first report is the earliest received (ties: greatest
+    temperature, NaN above numbers, NULL last); the last is the latest
+    received (same ties).
+    """
+    obs = _obs(spark, data_dir).select("area", "datetime", "received_at", *MEASURES)
     key = ["area", "datetime"]
-    first_w = Window.partitionBy(*key).orderBy(F.col("received_at").asc(), F.col("temp").desc_nulls_last())
-    last_w = Window.partitionBy(*key).orderBy(F.col("received_at").desc(), F.col("temp").desc_nulls_last())
-    ranked = obs.withColumns({"_f": F.row_number().over(first_w), "_l": F.row_number().over(last_w)})
-    out = ranked.groupBy(*key).agg(
+    t = F.col("temp")
+    earliest = F.struct(F.col("received_at"), t.isNull(), ~F.isnan(t), -t, t.alias("temp"))
+    latest = F.struct(F.col("received_at"), t.alias("temp"))
+    out = obs.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(_measure_tuple()).alias("n_versions"),
-        F.max(F.when(F.col("_f") == 1, F.struct("temp", "received_at"))).alias("_first"),
-        F.max(F.when(F.col("_l") == 1, F.struct("temp", "received_at"))).alias("_last"))
+        F.min(earliest).alias("_first"),
+        F.max(latest).alias("_last"))
     return out.where(F.col("n_versions") >= 2).select(
         *key, "n_rows", "n_versions", F.col("_first.temp").alias("first_temp"),
         F.col("_last.temp").alias("last_temp"), F.col("_first.received_at").alias("first_received"),
@@ -126,13 +133,13 @@ def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid: exact repeat rows, station hours, hours with several reports, revised hours.
 
-    One shuffle on (grid, area, datetime) serves every grouping below, as
-    each groups by a superset of those columns.
+    Every step is an aggregate with a map-side partial stage, so exact
+    copies collapse where they are read, before any shuffle; each later
+    step works on already reduced rows.
     """
     obs = _obs(spark, data_dir)
     cols = obs.columns
-    part = obs.repartition("grid_id", "area", "datetime")
-    distinct_rows = part.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    distinct_rows = obs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     key = ["grid_id", "area", "datetime"]
     tuples = distinct_rows.groupBy(*key, *MEASURES).agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_d"))
     keys = tuples.groupBy(*key).agg(F.sum("_c").alias("_rows"), F.sum("_d").alias("_distinct"),
