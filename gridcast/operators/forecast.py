@@ -238,12 +238,16 @@ def _gigabytes(text: str) -> float:
     return float(text) / 1024 ** 3
 
 
+FIT_PARALLELISM_CONF = "spark.gridcast.fitParallelism"
+
+
 def fit_parallelism(spark, requested: int | None = None) -> int:
-    """How many fits to run at once. On a single machine every fit's
-    histograms share the driver heap, so the count follows
-    ``spark.driver.memory`` (two fits per GB, at most 8); on a cluster the
-    fits run on the executors and ``requested`` (default 8) is used."""
-    want = requested or 8
+    """How many fits to run at once: ``requested``, else the session setting
+    ``spark.gridcast.fitParallelism``, else 8. On a single machine every
+    fit's histograms share the driver heap, so the count is also capped by
+    ``spark.driver.memory`` (two fits per GB); on a cluster the fits run on
+    the executors and a larger setting keeps more of them busy."""
+    want = requested or int(spark.conf.get(FIT_PARALLELISM_CONF, "8"))
     if not spark.sparkContext.master.startswith("local"):
         return want
     heap = _gigabytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
