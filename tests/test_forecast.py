@@ -31,6 +31,7 @@ def test_params_from_trial_reads_text_and_rejects_unknown():
 
 
 def _weekly(spark, n_series=4, days=220, noise=0.5, seed=3):
+    """A made-up daily series per grid: a weekly wave plus noise."""
     rnd = random.Random(seed)
     d0 = dt.date(2021, 1, 4)
     rows = []

@@ -32,6 +32,7 @@ def _rows(spark, rows):
     return spark.createDataFrame(full, STATION_OBS_SCHEMA)
 
 
+# Station reports and prices below are made up for the test.
 REPORTS = [
     ("001", 1, 0, 1, 5.0), ("001", 1, 1, 1, 6.0), ("001", 1, 2, 1, float("nan")), ("001", 1, 3, 1, -99.9),
     ("001", 1, 1, 5, 7.0),            # revision of hour 1, received later: wins
