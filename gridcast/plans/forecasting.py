@@ -121,6 +121,16 @@ def horizon_frames(samples: DataFrame, horizons: list[int]) -> dict[int, DataFra
     return {h: samples.where(F.col("horizon") == h).drop("horizon").cache() for h in horizons}
 
 
+def finished_fits(spark: SparkSession, root: str, parts: list[str]) -> set[tuple]:
+    """Partition values (one tuple per fit) already written below ``root``;
+    empty when nothing is. At most one small row per fit reaches the driver."""
+    from gridcast.streaming.batches import read_store
+    written = read_store(spark, root)
+    if written is None:
+        return set()
+    return {tuple(int(v) for v in r) for r in written.select(*parts).distinct().collect()}
+
+
 def _write_one(df: DataFrame, root: str, **parts) -> None:
     path = posixpath.join(root, *[f"{k}={v}" for k, v in parts.items()])
     df.coalesce(1).write.mode("overwrite").parquet(path)
@@ -134,7 +144,11 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
     """Forecast ``spec.target`` for every horizon: per (seed, horizon, fold)
     one model trained on the other folds and stopped on its own, predicting
     from the latest window; the forecast is the mean over seeds of the mean
-    over folds. Fold losses and their summary are written beside it."""
+    over folds. Fold losses and their summary are written beside it.
+
+    Passing the ``job`` folder of an earlier, stopped run resumes it: each
+    fit writes its loss after its predictions, so fits whose loss is already
+    written are not repeated."""
     job = job or run_name(f"ensemble_forecast_{spec.target}")
     table = table if table is not None else model_table(spark, data_dir, job)
     trials = read_table(spark, data_dir, "tuning_trials").dropDuplicates(["trial_id"])
@@ -171,7 +185,9 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
                                                                   f"fold={fold}"))
         return run
 
-    run_parallel([task(s, h, f) for s in spec.seeds for h in spec.horizons for f in range(spec.folds)],
+    done = finished_fits(spark, loss_root, ["seed", "horizon", "fold"])
+    run_parallel([task(s, h, f) for s in spec.seeds for h in spec.horizons for f in range(spec.folds)
+                  if (s, h, f) not in done],
                  fit_parallelism(spark, parallelism))
     preds = spark.read.parquet(pred_root)
     forecast = ensemble.ensemble_mean(preds, ["grid_id", "horizon", "target_date"], ["fold", "seed"])

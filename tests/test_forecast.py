@@ -71,3 +71,23 @@ def test_learns_planted_weekly_signal_better_than_last_value(spark):
                   F.sqrt(F.avg((F.col("last") - F.col("label")) ** 2)).alias("last")).collect()[0]
     assert err["model"] < 0.5 * err["last"]
     assert 1 <= fit.n_trees <= fit.model.getNumTrees
+
+
+def test_ensemble_resumes_without_refitting(spark, data_root, monkeypatch):
+    import posixpath
+
+    from gridcast.plans import forecasting
+    from gridcast.session import run_name
+
+    d = posixpath.join(data_root, "sf0.001")
+    spec = forecasting.EnsembleSpec("smp_mean", forecasting.window_spec(["supply", "smp_mean"], 1), 60, 2, [0], 3,
+                                    fixed={"learning_rate": "0.3"}, horizons=[7, 8])
+    job = run_name("ensemble_resume_test")
+    first = sorted(tuple(r) for r in forecasting.ensemble_forecast(spark, d, spec, job=job).collect())
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("a finished fit was repeated")
+
+    monkeypatch.setattr(forecasting, "fit_boosted", refuse)
+    again = sorted(tuple(r) for r in forecasting.ensemble_forecast(spark, d, spec, job=job).collect())
+    assert again == first and len(first) > 0
