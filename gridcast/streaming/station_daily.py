@@ -86,11 +86,11 @@ class StationDailyJob:
             stored = self.spark.read.parquet(self.path("reports")).where(F.col("date").isin(days))
             replace_partitions(summarise_days(stored), self.path("daily"), ["date"])
             newest = marked.agg(F.max("received_at")).first()[0]
-            self._record_progress(batch_id, newest)
+            self._record_progress(batch_id, newest, days)
         finally:
             marked.unpersist()
 
-    def _record_progress(self, batch_id: int, newest) -> None:
+    def _record_progress(self, batch_id: int, newest, days: list) -> None:
         progress = read_store(self.spark, self.path("progress"))
         before = None
         if progress is not None:
@@ -98,15 +98,20 @@ class StationDailyJob:
         latest = max(x for x in (before, newest) if x is not None)
         row = self.spark.createDataFrame([(latest,)], "newest timestamp_ntz")
         append_batch(row, self.path("progress"), batch_id, [])
-        # Days whose window has closed are emitted once: those not emitted
-        # by an earlier batch.
-        daily = self.spark.read.parquet(self.path("daily"))
-        closed = daily.where(window_close("date", self.lateness_hours) <= F.lit(latest))
+        # A day is emitted once, when its window has closed. Only two kinds of
+        # day can newly qualify: those whose window closed since the last
+        # batch and those this batch touched. Both filters are on the date
+        # partition column alone, so the scans read only those partitions.
+        closes = window_close("date", self.lateness_hours)
+        newly = closes <= F.lit(latest)
+        if before is not None:
+            newly = newly & ((closes > F.lit(before)) | F.col("date").isin(days))
+        candidates = self.spark.read.parquet(self.path("daily")).where(newly)
         earlier = read_store(self.spark, self.path("closed"))
         if earlier is not None:
-            closed = closed.join(earlier.where(F.col("batch_id") < batch_id).select("area", "date"),
-                                 ["area", "date"], "left_anti")
-        append_batch(closed.withColumn("closed_by", F.lit(latest)), self.path("closed"), batch_id, [])
+            seen = earlier.where(F.col("batch_id") < batch_id).where(newly).select("area", "date")
+            candidates = candidates.join(seen, ["area", "date"], "left_anti")
+        append_batch(candidates.withColumn("closed_by", F.lit(latest)), self.path("closed"), batch_id, ["date"])
 
     def start(self, reports: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (reports.writeStream.foreachBatch(self.process_batch)

@@ -74,6 +74,10 @@ def test_station_stream_equals_batch(spark, files_per_batch):
     # Every day whose window closed before the last arrival is emitted exactly once.
     closed = spark.read.parquet(posixpath.join(root, "job", "closed"))
     assert closed.count() == closed.select("area", "date").distinct().count() > 0
+    last = reports.agg(F.max("received_at")).first()[0]
+    due = {(r["area"], r["date"]) for r in got.collect()
+           if dt.datetime.combine(r["date"], dt.time()) + dt.timedelta(hours=72) <= last}
+    assert {(r["area"], r["date"]) for r in closed.collect()} == due
 
 
 def test_station_batch_replay_is_idempotent(spark):
