@@ -91,3 +91,18 @@ def test_ensemble_resumes_without_refitting(spark, data_root, monkeypatch):
     monkeypatch.setattr(forecasting, "fit_boosted", refuse)
     again = sorted(tuple(r) for r in forecasting.ensemble_forecast(spark, d, spec, job=job).collect())
     assert again == first and len(first) > 0
+
+
+def test_trial_settings_resolve_by_horizon_then_target_then_best(spark):
+    from gridcast.operators.forecast import study_settings, trial_settings
+
+    rows = [("supply_h07", 1, 0.5, {"max_depth": "3"}), ("supply_h07", 2, 0.1, {"max_depth": "4"}),
+            ("supply_h07", 3, float("nan"), {"max_depth": "9"}), ("supply", 4, 0.2, {"max_depth": "6"}),
+            ("supply", 5, 0.3, {"max_depth": "7"})]
+    trials = spark.createDataFrame(rows, "study string, trial_id long, loss double, params map<string,string>")
+    chosen = trial_settings(trials, [1, 0])
+    assert study_settings(chosen, "supply", 7, 0) == {"max_depth": "4"}
+    assert study_settings(chosen, "supply", 7, 1) == {"max_depth": "3"}
+    assert study_settings(chosen, "supply", 8, 1) == {"max_depth": "7"}
+    assert study_settings(chosen, "supply", 8, 19) == {"max_depth": "6"}
+    assert study_settings(chosen, "smp_max", 7, 0) is None
