@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import reduce
 
 import pyarrow as pa
@@ -27,21 +28,29 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
+@dataclass
 class WindowSearch:
-    """Search tables for windows of one length."""
+    """Search tables for windows of one length: how far each block of words lets
+    the search jump, and the windows and items that each block ends."""
 
-    def __init__(self, length: int):
-        self.length = length
-        self.block = min(2, length)
-        self.longest = length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ending: dict[tuple[bytes, ...], dict[tuple[bytes, ...], list[str]]] = {}
+    length: int
+    shift: dict[tuple[bytes, ...], int] = field(default_factory=dict)
+    ending: dict[tuple[bytes, ...], dict[tuple[bytes, ...], list[str]]] = field(default_factory=dict)
+
+    @property
+    def block(self) -> int:
+        return min(2, self.length)
+
+    @property
+    def longest(self) -> int:
+        return self.length - self.block + 1
 
     def add(self, window: tuple[bytes, ...], item: str) -> None:
-        for end in range(self.block, self.length + 1):
-            key = window[end - self.block:end]
-            self.shift[key] = min(self.shift.get(key, self.longest), self.length - end)
-        items = self.ending.setdefault(window[-self.block:], {}).setdefault(window, [])
+        block, longest = self.block, self.longest
+        for end in range(block, self.length + 1):
+            key = window[end - block:end]
+            self.shift[key] = min(self.shift.get(key, longest), self.length - end)
+        items = self.ending.setdefault(window[-block:], {}).setdefault(window, [])
         if item not in items:
             items.append(item)
 
@@ -114,11 +123,12 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     """
     def search(table):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            searches = [WindowSearch(*t) for t in table.value]
             for part in slices(batches):
                 n_words, spans, found = [], [], []
                 for text in part.column("text"):
                     words = split_words(text.as_py())
-                    hits = [(at, at + s.length, items) for s in table.value for at, items in s.find(words)]
+                    hits = [(at, at + s.length, items) for s in searches for at, items in s.find(words)]
                     n_words.append(len(words))
                     spans.append(merge_runs([h[:2] for h in hits]))
                     found.append(sorted({x for h in hits for x in h[2]}))
@@ -133,7 +143,7 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
             yield part.set_column(3, "spans", pa.array(spans, SPANS))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    parts = [texts.mapInArrow(search(spark.sparkContext.broadcast(t)), SHAPE) for t in _tables(benchmark, window, table_bytes)]
+    parts = [texts.mapInArrow(search(spark.sparkContext.broadcast([(s.length, s.shift, s.ending) for s in t])), SHAPE) for t in _tables(benchmark, window, table_bytes)]
     if len(parts) == 1:
         return parts[0]
     every = reduce(DataFrame.unionByName, parts)

@@ -121,11 +121,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, held_out: Column) -
     letter, and for all texts if nothing could be learned. Repeated rows are
     predicted alike; an empty table gives an empty result.
     """
-    model = spark.sparkContext.broadcast(train_language_model(spark, docs.where(~held_out)))
+    trained = train_language_model(spark, docs.where(~held_out))
+    tables = spark.sparkContext.broadcast((trained.languages, trained.tables))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(*tables.value)
         for part in slices(batches):
-            names, sure = model.value.predict(part.column("text"))
+            names, sure = model.predict(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.array(names, pa.string()), pa.array(sure)],
                                              ["doc_id", "held_out", "lang_pred", "score"])
 

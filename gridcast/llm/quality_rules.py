@@ -9,11 +9,10 @@ nothing, a rule rejects nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.columns import computed_once
 from gridcast.session import run_name
 from gridcast.sources.store import materialise
 
@@ -28,16 +27,11 @@ CUTOFFS = {
 }
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _repeat_words(words: Column) -> Column:
     """Words inside a window of three words that occurs twice or more."""
     def covered(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        again = _with(ordered, lambda s: F.filter(s, lambda x, j: (F.get(s, j + 1)["h"] == x["h"]) | (F.get(s, j - 1)["h"] == x["h"])))
+        again = computed_once(ordered, lambda s: F.filter(s, lambda x, j: (F.get(s, j + 1)["h"] == x["h"]) | (F.get(s, j - 1)["h"] == x["h"])))
         starts = F.sort_array(F.transform(again, lambda x: x["i"]))
         # A window adds three words, less those that the window before it has.
         total = F.aggregate(starts, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")),
@@ -47,7 +41,7 @@ def _repeat_words(words: Column) -> Column:
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3),
                           lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
-    return F.when(F.size(words) < 4, 0).otherwise(_with(windows, covered))
+    return F.when(F.size(words) < 4, 0).otherwise(computed_once(windows, covered))
 
 
 def text_statistics(text: Column) -> Column:
@@ -59,14 +53,14 @@ def text_statistics(text: Column) -> Column:
     """
     def counts(t: Column) -> Column:
         # The aliases are read by name later on.
-        of_words = _with(F.array_remove(F.split(t, SPACE), ""), lambda w: F.struct(
+        of_words = computed_once(F.array_remove(F.split(t, SPACE), ""), lambda w: F.struct(
             F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"), _repeat_words(w).alias("n_repeat_words")))
-        of_lines = _with(F.filter(F.split(t, "\n"), lambda x: F.length(F.translate(x, " \t\n\x0b\x0c\r", "")) > 0), lambda x: F.struct(
+        of_lines = computed_once(F.filter(F.split(t, "\n"), lambda x: F.length(F.translate(x, " \t\n\x0b\x0c\r", "")) > 0), lambda x: F.struct(
             F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
         return F.struct(of_words.alias("words"), of_lines.alias("lines"),
                         F.regexp_count(t, F.lit(SYMBOL)).alias("n_symbols"), F.regexp_count(t, F.lit(r"\p{Lu}")).alias("n_capitals"))
 
-    return _with(F.coalesce(text, F.lit("")), counts)
+    return computed_once(F.coalesce(text, F.lit("")), counts)
 
 
 def measure(docs: DataFrame, stratum: str = "lang", row: Column | None = None) -> DataFrame:

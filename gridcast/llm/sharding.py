@@ -16,13 +16,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.columns import computed_once
 from gridcast.llm.running import bucket_bits, high_bits, running_start
 from gridcast.session import run_name
 from gridcast.sources.store import materialise
 
 BINS = 1024
 #: A cut may miss half of its node's bytes by this share of them.
-TOLERANCE = 0.001
+TOLERANCE = 0.002
 #: A leaf may be this much above the target size.
 SLACK = 1.05
 HIGHEST = 2 ** 62
@@ -70,16 +71,19 @@ def shard_metadata(docs: DataFrame, row: Column | None = None) -> DataFrame:
                        coordinates.alias("at"), tie.alias("tie"))
 
 
-def _by_node(values: list[int]) -> Column:
-    return F.get(F.array(*[F.lit(v).cast("long") for v in values]), F.col("node").cast("int"))
+def _by_node(values: list[int], node: Column | None = None) -> Column:
+    return F.get(F.array(*[F.lit(v).cast("long") for v in values]), (F.col("node") if node is None else node).cast("int"))
 
 
 def _descend(df: DataFrame, level: Level) -> DataFrame:
     """Move every row to its child node."""
-    key = F.get(F.col("at"), _by_node(level.dimension).cast("int"))
-    cut, tie_cut = _by_node(level.cut), _by_node(level.tie_cut)
-    left = (key < cut) | ((key == cut) & (F.col("tie") < tie_cut))
-    return df.withColumn("node", F.col("node") * 2 + F.when(left, 0).otherwise(1))
+    def child(node: Column) -> Column:
+        key = F.get(F.col("at"), _by_node(level.dimension, node).cast("int"))
+        cut = _by_node(level.cut, node)
+        left = (key < cut) | ((key == cut) & (F.col("tie") < _by_node(level.tie_cut, node)))
+        return node * 2 + F.when(left, 0).otherwise(1)
+
+    return df.withColumn("node", computed_once(F.col("node"), child))
 
 
 def _narrow(df: DataFrame, key: Column, goal: dict[int, float], span: dict[int, tuple[int, int]],
@@ -100,22 +104,21 @@ def _narrow(df: DataFrame, key: Column, goal: dict[int, float], span: dict[int,
         lows, widths = ([d.get(n, other) for n in range(size)] for d, other in ((low, HIGHEST), (width, 1)))
         bins = F.floor((key - _by_node(lows)) / _by_node(widths))
         rows = (df.where((key >= _by_node(lows)) & (key < _by_node(lows) + F.lit(BINS) * _by_node(widths)))
-                .groupBy("node", bins.alias("bin")).agg(F.sum("size").alias("bytes")))
-        found: dict[int, list[tuple[int, int]]] = {}
+                .groupBy("node", bins.alias("bin")).agg(F.sum("size").alias("bytes"), F.min(key).alias("low"), F.max(key).alias("high")))
+        found: dict[int, list[tuple[int, int, int, int]]] = {}
         for r in rows.collect():  # at most BINS rows a node
-            found.setdefault(r["node"], []).append((r["bin"], r["bytes"]))
+            found.setdefault(r["node"], []).append((r["bin"], r["bytes"], r["low"], r["high"]))
         for n in list(low):
-            for b, mass in sorted(found[n]):
+            for _, mass, first, last in sorted(found[n]):
                 if mass >= missing[n]:
                     break
                 missing[n] -= mass
-            start = low[n] + b * width[n]
             if mass <= allowed[n]:
-                cuts[n] = start + (width[n] if missing[n] > mass / 2 else 0)
-            elif width[n] == 1:
-                cuts[n], short[n] = start, missing[n]
-            else:
-                low[n], width[n] = start, -(-width[n] // BINS)
+                cuts[n] = last + 1 if missing[n] > mass / 2 else first
+            elif first == last:
+                cuts[n], short[n] = first, missing[n]
+            else:  # only the keys that are there count, so few rounds do
+                low[n], width[n] = first, -(-(last - first + 1) // BINS)
                 continue
             del low[n]
     return cuts, short
