@@ -18,6 +18,7 @@ from gridcast.sources.store import materialise
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+MOST_SENT = 10_000
 #: Cutoffs tried for every rule, loosest last. A text fails above the cutoff.
 CUTOFFS = {
     "symbol_share": [0.01, 0.02, 0.05, 0.1, 0.2],
@@ -128,8 +129,13 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: floa
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add ``kept``: false if the base rules or any cutoff reject the document."""
+    """Add ``kept``: false if the base rules or any cutoff reject the document.
+
+    Few strata are sent to the documents, which then need not move; more than
+    ``MOST_SENT`` are joined by stratum.
+    """
     wide = cutoffs.groupBy("stratum").agg(*[F.max(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_most") for rule in CUTOFFS])
+    wide = F.broadcast(wide) if cutoffs.count() <= MOST_SENT else wide
     over = F.lit(False)
     for rule in CUTOFFS:
         over = over | F.coalesce(F.col(rule) > F.col(f"{rule}_most"), F.lit(False))
@@ -146,6 +152,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     judged alike; without labels only the base rules reject.
     """
     measured = materialise(spark, measure(docs, stratum, F.struct("*") if keep_rows else None), run_name("quality-rules"), "measured")
-    return judge(measured, choose_cutoffs(measured, labels)).select(
+    cutoffs = materialise(spark, choose_cutoffs(measured, labels), run_name("quality-rules"), "cutoffs")
+    return judge(measured, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *(["row"] if keep_rows else []))
