@@ -31,11 +31,12 @@ def _digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
-def repeated_elsewhere(windows: DataFrame) -> DataFrame:
+def repeated_elsewhere(spark: SparkSession, windows: DataFrame, job: str, name: str) -> DataFrame:
     """Rows of ``windows`` (doc_id, key, ...) whose key other documents have too,
-    with ``first_id``, the smallest id that has it."""
+    with ``first_id``, the smallest id that has it. The keys are written as a
+    table, so that Spark can split one with very many windows."""
     keys = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    return windows.join(keys.drop("last_id"), "key")
+    return windows.join(materialise(spark, keys.drop("last_id"), job, name), "key")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int = 50) -> DataFrame:
@@ -62,7 +63,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
     marked = seen.drop("runs").join(firsts, "digest", "left").withColumn("copy", F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False)))
     kept = named.join(firsts, "digest").where("doc_id = first_id").select("doc_id", "text_key", F.explode("runs").alias("r")).select("doc_id", "text_key", "r.*")
 
-    level = repeats.with_texts(repeats.keyed_texts(docs), repeated_elsewhere(kept), ["start", "stop"])
+    level = repeats.with_texts(repeats.keyed_texts(docs), repeated_elsewhere(spark, kept, job, "half-keys"), ["start", "stop"])
     level = materialise(spark, level, job, "candidates")
 
     def full_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +82,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
                         ["doc_id", "text_key", "key", "start"])
 
     windows = level.mapInArrow(full_windows, "doc_id long, text_key long, key long, start int")
-    later = repeated_elsewhere(windows).where("doc_id > first_id")
+    later = repeated_elsewhere(spark, windows, job, "keys").where("doc_id > first_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

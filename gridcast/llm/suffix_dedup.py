@@ -121,7 +121,8 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, window: int = 200
     texts = seen.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     runs = (seen.join(texts, "digest").where("doc_id = first_id")
             .select("doc_id", "text_key", F.explode("runs").alias("r")).select("doc_id", "text_key", "r.*"))
-    open_keys = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # As a written table, so that Spark can split a key with very many runs.
+    open_keys = materialise(spark, runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), job, "keys")
     level = materialise(spark, repeats.with_texts(repeats.keyed_texts(docs), runs.join(open_keys, "key"), ["key", "start", "stop"]), job, "candidates")
 
     pieces = level.mapInArrow(_pieces(window), PIECES)
