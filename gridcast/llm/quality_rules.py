@@ -84,7 +84,8 @@ def measure(docs: DataFrame, stratum: str = "lang", row: Column | None = None) -
 def _log_factorial(n: Column) -> Column:
     """ln n! by Stirling's series, started at n + 10 for accuracy."""
     x = n + F.lit(11.0)
-    series = (x - 0.5) * F.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x * x * x)
+    y = 1 / (x * x)
+    series = (x - 0.5) * F.log(x) - x + 0.9189385332046727 + (1 / 12 - y * (1 / 360 - y * (1 / 1260 - y / 1680))) / x
     for i in range(1, 11):
         series = series - F.log(n + F.lit(float(i)))
     return series
