@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "as_col", "nan_to_null", "missing_temp_to_null", "clip", "clip_changed",
     "calendar_columns", "parse_quote", "invert_rate", "hour_end_stamp", "price_day",
-    "exact_sum", "exact_mean", "sample_std", "population_std", "pearson", "day_diff",
+    "sample_std", "population_std", "pearson", "day_diff",
     "TEMP_SENTINEL", "CLIP_LOW", "CLIP_HIGH",
 ]
 
@@ -21,8 +21,6 @@ TEMP_SENTINEL = -99.9
 # Default bounds for clipping hourly prices before daily statistics.
 CLIP_LOW = 52.0
 CLIP_HIGH = 235.0
-# Scale used to sum doubles exactly as decimals.
-_EXACT = "decimal(38,10)"
 
 
 def as_col(c) -> Column:
@@ -87,62 +85,26 @@ def price_day(stamp_col="datetime") -> Column:
     return F.to_date(F.timestamp_add("HOUR", F.lit(-1), as_col(stamp_col)))
 
 
-def exact_sum(c) -> Column:
-    """Sum of doubles carried out in decimal, so the result does not depend on
-    the order rows arrive in (double sums do, in the last bits)."""
-    return F.sum(as_col(c).cast(_EXACT))
-
-
-def exact_mean(c) -> Column:
-    """Order-independent mean: exact decimal sum divided by the count."""
-    return F.try_divide(exact_sum(c).cast("double"), F.count(as_col(c)).cast("double"))
-
-
-def _centered_ss(c) -> Column:
-    """n * sum(x^2) - sum(x)^2 from exact sums; NULL values skipped."""
-    v = as_col(c)
-    n = F.count(v).cast("double")
-    s = exact_sum(v).cast("double")
-    s2 = F.sum((v * v).cast(_EXACT)).cast("double")
-    return n * s2 - s * s
-
-
 def sample_std(c) -> Column:
     """Sample standard deviation (divisor n - 1); fewer than two values give NULL."""
-    n = F.count(as_col(c)).cast("double")
-    var = F.try_divide(_centered_ss(c), n * (n - F.lit(1.0)))
-    return F.when(F.count(as_col(c)) >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+    return F.when(F.count(as_col(c)) >= 2, F.stddev_samp(as_col(c)))
 
 
 def population_std(c) -> Column:
     """Population standard deviation (divisor n); no value gives NULL."""
-    n = F.count(as_col(c)).cast("double")
-    var = F.try_divide(_centered_ss(c), n * n)
-    return F.when(F.count(as_col(c)) >= 1, F.sqrt(F.greatest(var, F.lit(0.0))))
+    return F.stddev_pop(as_col(c))
 
 
 def pearson(x, y) -> Column:
     """Pearson correlation over rows where both sides are non-NULL.
 
     NULL when fewer than two pairs or either side is constant (Spark's
-    ``corr`` would raise on a zero variance under ANSI mode). The sums are
-    exact, so the result does not depend on row order.
+    ``corr`` would raise on a zero variance under ANSI mode).
     """
-    xv, yv = as_col(x), as_col(y)
-    both = xv.isNotNull() & yv.isNotNull()
-    px = F.when(both, xv)
-    py = F.when(both, yv)
-    n = F.count(px).cast("double")
-    sx, sy = exact_sum(px).cast("double"), exact_sum(py).cast("double")
-    sxx = F.sum((px * px).cast(_EXACT)).cast("double")
-    syy = F.sum((py * py).cast(_EXACT)).cast("double")
-    sxy = F.sum((px * py).cast(_EXACT)).cast("double")
-    cov = n * sxy - sx * sy
-    vx = n * sxx - sx * sx
-    vy = n * syy - sy * sy
-    r = F.try_divide(cov, F.sqrt(vx) * F.sqrt(vy))
+    both = as_col(x).isNotNull() & as_col(y).isNotNull()
+    px, py = F.when(both, as_col(x)), F.when(both, as_col(y))
     varies = (F.min(px) < F.max(px)) & (F.min(py) < F.max(py))
-    return F.when((F.count(px) >= 2) & varies, r)
+    return F.when(varies, F.try_divide(F.covar_pop(px, py), F.stddev_pop(px) * F.stddev_pop(py)))
 
 
 def day_diff(later, earlier) -> Column:

@@ -16,23 +16,19 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> Data
     """Pearson r for every ordered pair (a, b) of ``cols`` per series, each
     pair over the rows where both are non-NULL, with its pair count ``n``.
 
-    One aggregate pass computes the unordered pairs; the mirror rows are
-    added afterwards, so r(a, b) = r(b, a) holds exactly.
+    Every row is stacked into one (a, b, x, y) row per unordered pair and the
+    pairs are aggregated by key, which keeps the plan small however many columns
+    there are. The mirror rows are added afterwards, so r(a, b) = r(b, a) holds
+    exactly.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs += [pearson(a, b).alias(f"r_{tag}"), F.count(F.when(both, 1)).alias(f"n_{tag}")]
-            pairs.append((a, b, tag))
-    wide = df.groupBy(*keys).agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        entries.append(f"'{a}', '{b}', r_{tag}, n_{tag}")
-        if a != b:
-            entries.append(f"'{b}', '{a}', r_{tag}, n_{tag}")
-    return wide.selectExpr(*keys, f"stack({len(entries)}, {', '.join(entries)}) as (a, b, r, n)")
+    pairs = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                                for i, a in enumerate(cols) for b in cols[i:]]))
+    both = F.col("p.x").isNotNull() & F.col("p.y").isNotNull()
+    found = (df.select(*keys, pairs.alias("p")).groupBy(*keys, F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+             .agg(pearson("p.x", "p.y").alias("r"), F.count(F.when(both, 1)).alias("n")))
+    mirrored = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b"))).otherwise(
+        F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return found.select(*keys, F.explode(mirrored).alias("p"), "r", "n").select(*keys, "p.a", "p.b", "r", "n")
 
 
 def lagged_corr(df: DataFrame, xs: Sequence[str], y: str, lags: Sequence[int], keys: Sequence[str],

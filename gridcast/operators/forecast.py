@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,6 @@ from pyspark.sql import functions as F
 # LightGBM-style trial settings and how they map onto MLlib's GBTRegressor.
 SUPPORTED_PARAMS = {"learning_rate", "max_depth", "max_bin", "colsample_bynode", "objective",
                     "num_leaves", "seed"}
-# Settings MLlib has no counterpart for; trees are bounded by max_depth instead.
-IGNORED_PARAMS = {"num_leaves"}
 LOSS_OF_OBJECTIVE = {"regression": "squared", "l2": "squared", "mse": "squared",
                      "regression_l1": "absolute", "l1": "absolute", "mae": "absolute"}
 MAX_DEPTH_LIMIT = 30
@@ -58,8 +57,9 @@ def params_from_trial(settings: dict[str, str] | None, base: BoostParams = Boost
     """Map saved trial settings (text values) onto ``BoostParams``.
 
     Unknown settings raise, so a trial is never fitted with silently
-    different meaning; ``num_leaves`` has no MLlib counterpart and is
-    ignored (MLlib grows trees level by level up to ``max_depth``).
+    different meaning, and so does a depth above MLlib's limit. MLlib grows
+    trees level by level, so ``num_leaves`` bounds the depth: that many leaves
+    need ceil(log2(num_leaves)) levels. A depth of 0 or less means no bound.
     """
     if not settings:
         return base
@@ -71,7 +71,12 @@ def params_from_trial(settings: dict[str, str] | None, base: BoostParams = Boost
         out = replace(out, step_size=float(settings["learning_rate"]))
     if "max_depth" in settings:
         d = int(float(settings["max_depth"]))
-        out = replace(out, max_depth=MAX_DEPTH_LIMIT if d <= 0 else min(d, MAX_DEPTH_LIMIT))
+        if d > MAX_DEPTH_LIMIT:
+            raise ValueError(f"max_depth {d} is above the learner's limit of {MAX_DEPTH_LIMIT}")
+        out = replace(out, max_depth=MAX_DEPTH_LIMIT if d <= 0 else d)
+    if "num_leaves" in settings:
+        levels = math.ceil(math.log2(max(2, int(float(settings["num_leaves"])))))
+        out = replace(out, max_depth=min(out.max_depth, levels))
     if "max_bin" in settings:
         out = replace(out, max_bins=max(2, int(float(settings["max_bin"]))))
     if "colsample_bynode" in settings:
@@ -142,8 +147,9 @@ def initial_rounds(params: BoostParams) -> int:
 
 
 def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
-                weight_col: str | None = "weight") -> FitResult:
-    """Fit boosted trees on ``train``, stopped on ``valid``.
+                weight_col: str | None = "weight", first_rounds: int | None = None) -> FitResult:
+    """Fit boosted trees on ``train``, stopped on ``valid``. ``first_rounds``
+    is a guess at the rounds needed, which saves refits; it changes no result.
 
     With ``exact_patience`` (the default) the validation curve of every
     round is read with ``evaluateEachIteration``; fitting stops once it
@@ -160,7 +166,7 @@ def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
         both = train.withColumn("_is_valid", F.lit(False)).unionByName(valid.withColumn("_is_valid", F.lit(True)))
         model = _regressor(params, params.max_rounds, weight_col, "_is_valid").fit(both)
         return FitResult(model, model.getNumTrees)
-    rounds = initial_rounds(params)
+    rounds = min(max(initial_rounds(params), first_rounds or 0), params.max_rounds)
     while True:
         model = _regressor(params, rounds, weight_col, None).fit(train)
         curve = validation_curve(model, valid, params.loss)
@@ -170,36 +176,34 @@ def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
         rounds = min(rounds * 2, params.max_rounds)
 
 
-def predict(fit: FitResult, df: DataFrame, features: str = "vec", name: str = "prediction") -> DataFrame:
-    """Predictions of the first ``fit.n_trees`` trees: the weighted sum of
-    their outputs, which is what the ensemble predicts when cut there."""
-    if fit.n_trees >= fit.model.getNumTrees:
-        return fit.model.transform(df.drop(name)) if name == "prediction" else \
-            fit.model.transform(df).withColumnRenamed("prediction", name)
-    out = df
-    parts = []
-    for i, (tree, w) in enumerate(zip(fit.model.trees[:fit.n_trees], fit.model.treeWeights[:fit.n_trees])):
-        col = f"_tree{i}"
-        out = tree.copy().setFeaturesCol(features).setPredictionCol(col).transform(out)
-        parts.append(F.col(col) * F.lit(float(w)))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return out.withColumn(name, total).drop(*[f"_tree{i}" for i in range(len(parts))])
+def cut_model(fit: FitResult) -> GBTRegressionModel:
+    """The fitted model with its first ``fit.n_trees`` trees only."""
+    model = fit.model
+    if fit.n_trees >= model.getNumTrees:
+        return model
+    jvm = SparkContext._active_spark_context._jvm
+    gateway = SparkContext._active_spark_context._gateway
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, fit.n_trees)
+    weights = gateway.new_array(gateway.jvm.double, fit.n_trees)
+    for i, tree in enumerate(model._java_obj.trees()[:fit.n_trees]):
+        trees[i], weights[i] = tree, float(model.treeWeights[i])
+    cut = GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(f"{model.uid}_cut", trees, weights))
+    return cut.setFeaturesCol("vec").setPredictionCol("prediction")
 
 
-def save_fit(spark: SparkSession, fit: FitResult, path: str) -> None:
-    """Save the model under ``path/model`` and the number of trees to use
-    under ``path/kept``; ``load_fit`` reads both back."""
-    fit.model.write().overwrite().save(posixpath.join(path, "model"))
-    (spark.createDataFrame([(fit.n_trees,)], "n_trees int").coalesce(1)
-     .write.mode("overwrite").json(posixpath.join(path, "kept")))
+def predict(fit: FitResult, df: DataFrame) -> DataFrame:
+    """Add ``prediction`` of the first ``fit.n_trees`` trees, from ``vec``."""
+    return cut_model(fit).transform(df.drop("prediction"))
 
 
-def load_fit(spark: SparkSession, path: str) -> FitResult:
-    model = GBTRegressionModel.load(posixpath.join(path, "model"))
-    kept = spark.read.schema("n_trees int").json(posixpath.join(path, "kept")).first()[0]
-    return FitResult(model, kept)
+def save_fit(fit: FitResult, path: str) -> None:
+    """Save the model, cut to the trees in use, under ``path``."""
+    cut_model(fit).write().overwrite().save(path)
+
+
+def load_fit(path: str) -> FitResult:
+    model = GBTRegressionModel.load(path)
+    return FitResult(model, model.getNumTrees)
 
 
 def validation_curve(model: GBTRegressionModel, df: DataFrame, loss: str = "squared") -> list[float]:
@@ -228,30 +232,14 @@ def fit_losses(fit: FitResult, train: DataFrame, valid: DataFrame, weight_col: s
             scaled_loss(valid_curve, fit.n_trees, weight_factor(valid, weight_col)))
 
 
-def _gigabytes(text: str) -> float:
-    text = text.strip().lower()
-    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    if text and text[-1] == "b":
-        text = text[:-1]
-    if text and text[-1] in units:
-        return float(text[:-1]) * units[text[-1]]
-    return float(text) / 1024 ** 3
-
-
 FIT_PARALLELISM_CONF = "spark.gridcast.fitParallelism"
 
 
 def fit_parallelism(spark, requested: int | None = None) -> int:
     """How many fits to run at once: ``requested``, else the session setting
-    ``spark.gridcast.fitParallelism``, else 8. On a single machine every
-    fit's histograms share the driver heap, so the count is also capped by
-    ``spark.driver.memory`` (two fits per GB); on a cluster the fits run on
-    the executors and a larger setting keeps more of them busy."""
-    want = requested or int(spark.conf.get(FIT_PARALLELISM_CONF, "8"))
-    if not spark.sparkContext.master.startswith("local"):
-        return want
-    heap = _gigabytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
-    return max(1, min(want, int(heap * 2)))
+    ``spark.gridcast.fitParallelism``, else 8. On a single machine all of them
+    share the driver's memory, about half a GB each."""
+    return requested or int(spark.conf.get(FIT_PARALLELISM_CONF, "8"))
 
 
 def run_parallel(tasks: Iterable[Callable[[], object]], parallelism: int = 8) -> list:
@@ -276,9 +264,12 @@ def trial_settings(trials: DataFrame, ranks: Sequence[int]) -> dict[tuple[str, i
 def study_settings(chosen: dict[tuple[str, int], dict[str, str]], target: str, horizon: int | None,
                    rank: int) -> dict[str, str] | None:
     """Settings for a (target, horizon) from ``trial_settings``: the
-    per-horizon study ``<target>_hNN`` if it has the rank, else the target's
-    study, else the best trial of either; ``None`` when neither study exists."""
+    per-horizon study ``<target>_hNN`` if it has the rank, else the target's own
+    study, else that of the nearest tuned horizon, the lower of two; then the
+    same with the best trial. ``None`` when the target has no study at all."""
     names = ([f"{target}_h{horizon:02d}"] if horizon is not None else []) + [target]
+    tuned = {int(s.rsplit("_h", 1)[1]) for s, _ in chosen if s.rsplit("_h", 1)[0] == target and s.rsplit("_h", 1)[-1].isdigit()}
+    names += [f"{target}_h{h:02d}" for h in sorted(tuned, key=lambda h: (abs(h - (horizon or 0)), h))]
     for r in (rank, 0):
         for name in names:
             if (name, r) in chosen:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.scalar import (CLIP_HIGH, CLIP_LOW, clip, clip_changed, exact_mean,
+from gridcast.functions.scalar import (CLIP_HIGH, CLIP_LOW, clip, clip_changed,
                                        price_day, sample_std)
 
 
@@ -16,7 +16,7 @@ def daily_stats(df: DataFrame, measures: Sequence[str], keys: Sequence[str], tim
                 stats: Sequence[str] = ("max", "min", "mean"), day: str = "date") -> DataFrame:
     """Per (keys, date of ``time``): ``<m>_max``, ``<m>_min``, ``<m>_mean``
     (and ``<m>_std``, sample deviation, if asked) over non-NULL values."""
-    fns = {"max": F.max, "min": F.min, "mean": exact_mean, "std": sample_std}
+    fns = {"max": F.max, "min": F.min, "mean": F.avg, "std": sample_std}
     aggs = [fns[s](m).alias(f"{m}_{s}") for m in measures for s in stats]
     return df.groupBy(*keys, F.to_date(F.col(time)).alias(day)).agg(*aggs)
 
@@ -31,7 +31,7 @@ def daily_clipped_stats(df: DataFrame, value: str, keys: Sequence[str], time: st
     return (df.groupBy(*keys, price_day(time).alias(day))
             .agg(F.max(v).alias(f"{value}_max_trunc"),
                  F.min(v).alias(f"{value}_min_trunc"),
-                 exact_mean(v).alias(f"{value}_mean_trunc"),
+                 F.avg(v).alias(f"{value}_mean_trunc"),
                  F.count(F.when(clip_changed(value, lo, hi), 1)).cast("int").alias("n_clipped")))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from gridcast.functions.scalar import calendar_columns
 from gridcast.plans.prices import daily_prices
 from gridcast.plans.weather import daily_temperature, hourly_filled
+from gridcast.session import run_name
+from gridcast.sources.sinks import write_partitioned
 from gridcast.sources.store import materialise
 from gridcast.sources.tables import read_table
 
@@ -25,13 +27,14 @@ def targets_of(raw: DataFrame) -> DataFrame:
 
 
 def build_daily_table(targets: DataFrame, obs: DataFrame, prices: DataFrame,
-                      ranks: DataFrame | None = None) -> DataFrame:
+                      ranks: DataFrame | None = None, span: DataFrame | None = None) -> DataFrame:
     """Targets with calendar parts (Monday 0), daily weather of the station
     medians and clipped daily price statistics, one row per target row.
 
     ``ranks`` (grid_id, area, station_rank) is given when ``obs`` holds only
-    some days' reports, so the station choice still reflects all reports."""
-    weather = daily_temperature(hourly_filled(obs, ranks=ranks)).select("grid_id", "date", *WEATHER)
+    some days' reports, so the station choice still reflects all reports;
+    ``span`` then gives the hours that each grid's series covers."""
+    weather = daily_temperature(hourly_filled(obs, ranks=ranks, span=span)).select("grid_id", "date", *WEATHER)
     price = daily_prices(prices).select("grid_id", "date", *PRICE_STATS)
     base = targets_of(targets).withColumns(calendar_columns("date"))
     out = base.join(weather, ["grid_id", "date"], "left").join(price, ["grid_id", "date"], "left")
@@ -49,12 +52,19 @@ def daily_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily table and write it partitioned by grid, replacing
-    any earlier version of the table."""
-    return materialise(spark, daily_table_frame(spark, data_dir), "daily_table", "table",
+    """Build the daily table and write it partitioned by grid, each run to a
+    folder of its own."""
+    return materialise(spark, daily_table_frame(spark, data_dir), run_name("daily_table"), "table",
                        partition_cols=["grid_id"])
 
 
+def rewrite_grids(spark: SparkSession, data_dir: str, path: str, grids: list[int]) -> None:
+    """Rebuild the rows of ``grids`` in the daily table at ``path``, partitioned
+    by grid; the rows of other grids stay."""
+    chosen = [df.where(F.col("grid_id").isin(grids)) for df in load_daily_inputs(spark, data_dir)]
+    write_partitioned(build_daily_table(*chosen), path, ["grid_id"], replace_all=False)
+
+
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts of every target and template date per grid (Monday 0)."""
     targets = read_table(spark, data_dir, "grid_targets").select("grid_id", "date", F.lit(False).alias("t"))

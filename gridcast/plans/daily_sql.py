@@ -6,14 +6,14 @@ from gridcast.plans.weather_sql import _HOURLY
 DAILY_TABLE_SQL = _HOURLY + """,
 weather AS (
   SELECT grid_id, CAST(datetime AS DATE) AS date, max(temp) AS temp_max, min(temp) AS temp_min,
-         CAST(sum(CAST(temp AS DECIMAL(38,10))) AS DOUBLE) / count(temp) AS temp_mean
+         CAST(sum(temp) AS DOUBLE) / count(temp) AS temp_mean
   FROM filled GROUP BY grid_id, CAST(datetime AS DATE)
 ),""" + _CLEAN.replace("WITH clean AS", "clean AS") + """,
 price AS (
   SELECT grid_id, CAST(datetime - INTERVAL 1 HOUR AS DATE) AS date,
          max(CASE WHEN smp < 52.0 THEN 52.0 WHEN smp > 235.0 THEN 235.0 ELSE smp END) AS smp_max_trunc,
          min(CASE WHEN smp < 52.0 THEN 52.0 WHEN smp > 235.0 THEN 235.0 ELSE smp END) AS smp_min_trunc,
-         CAST(sum(CAST(CASE WHEN smp < 52.0 THEN 52.0 WHEN smp > 235.0 THEN 235.0 ELSE smp END AS DECIMAL(38,10))) AS DOUBLE)
+         CAST(sum(CASE WHEN smp < 52.0 THEN 52.0 WHEN smp > 235.0 THEN 235.0 ELSE smp END) AS DOUBLE)
            / count(smp) AS smp_mean_trunc
   FROM clean GROUP BY grid_id, CAST(datetime - INTERVAL 1 HOUR AS DATE)
 ),

@@ -88,19 +88,27 @@ def model_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return materialise(spark, out, job, "model_table", partition_cols=None).cache()
 
 
-def series_weights(table: DataFrame, target: str) -> DataFrame:
-    """Per grid, weight = 1 / one-step scale of the target over its history."""
-    hist = table.select("grid_id", "date", F.col(f"raw_{target}").alias("y"))
-    scale = one_step_scale(hist, KEYS, "y", "date")
-    return scale.select("grid_id", F.coalesce(F.try_divide(F.lit(1.0), F.when(F.col("scale") > 0, F.col("scale"))),
-                                              F.lit(1.0)).alias("weight"))
+def series_weights(table: DataFrame, target: str, held_out: int = 0) -> DataFrame:
+    """Per grid, weight = 1 / one-step scale of the target over its history
+    without the last ``held_out`` days. A flat or empty series has no scale and
+    gets the median weight of the others."""
+    hist = splits.descending_rank(table.select("grid_id", "date", F.col(f"raw_{target}").alias("y")), KEYS, "date")
+    scale = one_step_scale(hist.where(F.col("r") > held_out).drop("r"), KEYS, "y", "date")
+    known = scale.select("grid_id", F.try_divide(F.lit(1.0), F.when(F.col("scale") > 0, F.col("scale"))).alias("weight"))
+    typical = known.agg(F.percentile_approx("weight", 0.5)).first()[0] or 1.0
+    return table.select("grid_id").distinct().join(known, KEYS, "left").fillna({"weight": typical})
 
 
 def samples_for(table: DataFrame, window, target: str, horizons: list[int]) -> DataFrame:
-    """Supervised samples (features from filled columns, label as recorded)."""
+    """Supervised samples (features from filled columns, label as recorded).
+    Those without a label take part in splits and are dropped afterwards."""
     df = table.withColumn("_label", F.col(f"raw_{target}"))
-    frame = features.supervised_frame(df, window, "_label", horizons, KEYS, "date")
-    return frame.where(F.col("label").isNotNull())
+    return features.supervised_frame(df, window, "_label", horizons, KEYS, "date")
+
+
+def with_weights(samples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Labelled samples with their series' weight and the feature vector."""
+    return vectorise(samples.where(F.col("label").isNotNull()).join(weights, KEYS))
 
 
 def scoring_rows(table: DataFrame, window) -> DataFrame:
@@ -133,7 +141,7 @@ def finished_fits(spark: SparkSession, root: str, parts: list[str]) -> set[tuple
 
 def _write_one(df: DataFrame, root: str, **parts) -> None:
     path = posixpath.join(root, *[f"{k}={v}" for k, v in parts.items()])
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 # ---- fold-bagged, seed-averaged ensembles ----
@@ -156,8 +164,7 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
     if spec.recent:
         samples = splits.last_n(samples, spec.recent, ["grid_id", "horizon"]).drop("r")
     samples = splits.kfold_blocks(samples, spec.folds, ["grid_id", "horizon"])
-    samples = vectorise(samples.join(series_weights(table, spec.target), KEYS, "left")
-                        .withColumn("weight", F.coalesce("weight", F.lit(1.0))))
+    samples = with_weights(samples, series_weights(table, spec.target))
     samples = materialise(spark, samples.select("grid_id", "origin", "horizon", "fold", "vec", "label", "weight"),
                           job, "samples", partition_cols=["horizon"])
     by_horizon = horizon_frames(samples, spec.horizons)
@@ -167,21 +174,24 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
     chosen = trial_settings(trials, [spec.trial_rank, 0]) if spec.trial_rank is not None else {}
     settings = {h: _settings(spec, chosen, h) for h in spec.horizons}
 
+    rounds: dict[int, int] = {}  # grown last for a neighbouring fit
+
     def task(seed: int, h: int, fold: int):
         def run():
             params = params_from_trial(settings[h], BoostParams(patience=spec.patience)).with_seed(seed)
             rows = by_horizon[h]
             train, valid = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-            fit = fit_boosted(train, valid, params)
+            fit = fit_boosted(train, valid, params, first_rounds=rounds.get(h) or rounds.get(h - 1))
+            rounds[h] = fit.n_trees + spec.patience
             pred = predict(fit, scoring).select(
                 "grid_id", F.date_add("origin", h).alias("target_date"), "prediction")
             _write_one(pred, pred_root, seed=seed, horizon=h, fold=fold)
-            train_loss, valid_loss = fit_losses(fit, train, valid)
+            train_loss, valid_loss = fit_losses(fit, train, valid, loss=params.loss)
             loss = spark.createDataFrame([(train_loss, valid_loss, fit.n_trees)],
                                          "train_loss double, valid_loss double, n_trees int")
             _write_one(loss, loss_root, seed=seed, horizon=h, fold=fold)
             if save_models:
-                save_fit(spark, fit, posixpath.join(model_root, f"seed={seed}", f"horizon={h}",
+                save_fit(fit, posixpath.join(model_root, f"seed={seed}", f"horizon={h}",
                                                                   f"fold={fold}"))
         return run
 
@@ -189,8 +199,11 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
     run_parallel([task(s, h, f) for s in spec.seeds for h in spec.horizons for f in range(spec.folds)
                   if (s, h, f) not in done],
                  fit_parallelism(spark, parallelism))
+    for frame in (scoring, *by_horizon.values()):
+        frame.unpersist()
     preds = spark.read.parquet(pred_root)
-    forecast = ensemble.ensemble_mean(preds, ["grid_id", "horizon", "target_date"], ["fold", "seed"])
+    forecast = ensemble.ensemble_mean(preds, ["grid_id", "horizon", "target_date"], ["fold", "seed"],
+                                      sizes=[spec.folds, len(spec.seeds)])
     losses = spark.read.parquet(loss_root).withColumn("target", F.lit(spec.target)).select(
         "target", F.col("seed").cast("int"), F.col("horizon").cast("int"), F.col("fold").cast("int"),
         "train_loss", "valid_loss", "n_trees")
@@ -258,14 +271,8 @@ SUPPLY_WINDOW = window_spec(["supply", *TEMPS], 27)
 
 def _holdout_samples(table: DataFrame, target: str, horizons: list[int], past: int = 27,
                      n_valid: int = 30) -> DataFrame:
-    s = samples_for(table, SUPPLY_WINDOW, target, horizons)
-    roles = splits.holdout_split(
-        features.supervised_frame(table.withColumn("_label", F.col(f"raw_{target}")), SUPPLY_WINDOW, "_label",
-                                  horizons, KEYS, "date").select("grid_id", "horizon", "origin"),
-        n_valid, past, ["grid_id", "horizon"])
-    s = s.join(roles, ["grid_id", "horizon", "origin"], "inner")
-    return vectorise(s.join(series_weights(table, target), KEYS, "left")
-                     .withColumn("weight", F.coalesce("weight", F.lit(1.0))))
+    s = splits.holdout_split(samples_for(table, SUPPLY_WINDOW, target, horizons), n_valid, past, ["grid_id", "horizon"])
+    return with_weights(s, series_weights(table, target, held_out=n_valid))
 
 
 def fit_boosted_supply(spark: SparkSession, data_dir: str, horizon: int = 7, job: str | None = None,
@@ -282,7 +289,7 @@ def fit_boosted_supply(spark: SparkSession, data_dir: str, horizon: int = 7, job
 def fit_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the h = 7 supply model with patience 5; report its losses and save it."""
     fit, train, valid = fit_boosted_supply(spark, data_dir)
-    save_fit(spark, fit, work_path(spark, run_name("fit_boosted"), "model"))
+    save_fit(fit, work_path(spark, run_name("fit_boosted"), "model"))
     train_loss, valid_loss = fit_losses(fit, train, valid)
     return spark.createDataFrame(
         [("supply", 0, 7, 0, train_loss, valid_loss, fit.n_trees)],
@@ -318,8 +325,7 @@ def cv_bagged_fit(spark: SparkSession, data_dir: str, horizon: int = 7, k: int =
     table = model_table(spark, data_dir, job)
     s = samples_for(table, SUPPLY_WINDOW, "supply", [horizon])
     s = splits.kfold_blocks(s, k, ["grid_id", "horizon"])
-    s = vectorise(s.join(series_weights(table, "supply"), KEYS, "left")
-                  .withColumn("weight", F.coalesce("weight", F.lit(1.0))))
+    s = with_weights(s, series_weights(table, "supply"))
     s = materialise(spark, s.select("grid_id", "origin", "fold", "vec", "label", "weight"), job, "samples").cache()
     scoring = scoring_rows(table, SUPPLY_WINDOW).select("grid_id", "origin", "vec").cache()
     root = work_path(spark, job, "predictions")
@@ -348,7 +354,8 @@ def direct_models(spark: SparkSession, data_dir: str, table: DataFrame, targets:
     holdout 'train' origins and stopped on the last 30 'valid' origins;
     each predicts from the latest window. Returns (grid_id, target,
     horizon, target_date, prediction, valid_mae) and writes the
-    per-horizon validation losses."""
+    per-horizon validation losses. Where the history is too short to train a
+    horizon, its rows have a NULL prediction."""
     trials = read_table(spark, data_dir, "tuning_trials").dropDuplicates(["trial_id"])
     pred_root, loss_root = work_path(spark, job, "predictions"), work_path(spark, job, "losses")
     scoring = scoring_rows(table, SUPPLY_WINDOW).select("grid_id", "origin", "vec").cache()
@@ -362,13 +369,17 @@ def direct_models(spark: SparkSession, data_dir: str, table: DataFrame, targets:
     settings = {(t, h): (study_settings(chosen, t, h, trial_rank) if trial_rank is not None else None)
                 for t in targets for h in HORIZONS}
 
+    rounds: dict[tuple[str, int], int] = {}  # grown last for a neighbouring horizon
+
     def task(target: str, h: int):
         def run():
             rows = frames[target][h]
             train, valid = rows.where(F.col("role") == "train"), rows.where(F.col("role") == "valid")
             if train.isEmpty() or valid.isEmpty():
                 return
-            fit = fit_boosted(train, valid, params_from_trial(settings[(target, h)], BoostParams(patience=patience)))
+            fit = fit_boosted(train, valid, params_from_trial(settings[(target, h)], BoostParams(patience=patience)),
+                              first_rounds=max((n for (t, near), n in list(rounds.items()) if t == target and abs(near - h) < 9), default=None))
+            rounds[(target, h)] = fit.n_trees + patience
             pred = predict(fit, scoring).select("grid_id", F.date_add("origin", h).alias("target_date"),
                                                 "prediction")
             _write_one(pred, pred_root, target=target, horizon=h)
@@ -378,12 +389,20 @@ def direct_models(spark: SparkSession, data_dir: str, table: DataFrame, targets:
 
     run_parallel([task(t, h) for t in targets for h in HORIZONS],
                  fit_parallelism(spark, parallelism))
-    preds = spark.read.parquet(pred_root)
-    losses = spark.read.parquet(loss_root)
+    for frame in (f for by_horizon in frames.values() for f in by_horizon.values()):
+        frame.unpersist()
+    wanted = (scoring.select("grid_id", "origin", F.explode(F.array(*map(F.lit, targets))).alias("target"))
+              .select("*", F.explode(F.array(*map(F.lit, HORIZONS))).alias("horizon"))
+              .select("grid_id", "target", "horizon", F.date_add("origin", F.col("horizon")).alias("target_date")))
+    if not rounds:
+        missing = F.lit(None).cast("double")
+        return wanted.select("*", missing.alias("prediction"), missing.alias("valid_mae"))
+    preds, losses = spark.read.parquet(pred_root), spark.read.parquet(loss_root)
     materialise(spark, losses.select("target", F.col("horizon").cast("int"), "valid_mae", "n_trees"),
                 job, "validation_losses")
-    out = preds.join(losses.select("target", "horizon", "valid_mae"), ["target", "horizon"], "left")
-    return out.select("grid_id", "target", F.col("horizon").cast("int"), "target_date", "prediction", "valid_mae")
+    return (wanted.join(preds.drop("target_date"), ["grid_id", "target", "horizon"], "left")
+            .join(losses.select("target", "horizon", "valid_mae"), ["target", "horizon"], "left")
+            .select("grid_id", "target", "horizon", "target_date", "prediction", "valid_mae"))
 
 
 def direct_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,13 +417,10 @@ def single_model_all_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     job = run_name("single_model_all_horizons")
     table = model_table(spark, data_dir, job)
     s = _holdout_samples(table, "supply", HORIZONS).where(F.col("role") != "discard")
-    frame = features.supervised_frame(table.withColumn("_label", F.col("raw_supply")), SUPPLY_WINDOW, "_label",
-                                      HORIZONS, KEYS, "date").where(F.col("label").isNotNull())
-    frame = frame.join(s.select("grid_id", "horizon", "origin", "role", "weight"), ["grid_id", "horizon", "origin"])
-    frame = frame.withColumn("features", F.concat("features", F.array(F.col("horizon").cast("double"))))
+    frame = s.withColumn("features", F.concat("features", F.array(F.col("horizon").cast("double"))))
     frame = materialise(spark, vectorise(frame).select("role", "vec", "label", "weight"), job, "samples").cache()
     fit = fit_boosted(frame.where(F.col("role") == "train"), frame.where(F.col("role") == "valid"), BoostParams())
-    save_fit(spark, fit, work_path(spark, job, "model"))
+    save_fit(fit, work_path(spark, job, "model"))
     latest = features.latest_features(table, SUPPLY_WINDOW, KEYS, "date")
     scoring = latest.select("grid_id", "origin", "features", F.explode(F.array(*[F.lit(h) for h in HORIZONS]))
                             .alias("horizon"))
@@ -421,8 +437,8 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, parallelism: int | No
     """Stage one forecasts supply and the three temperatures per horizon;
     stage two learns the three daily price statistics from same-day actual
     drivers and calendar parts (five seeded shuffled folds, averaged) and
-    applies them to the stage-one forecasts of each future date. Writes the
-    filled template."""
+    applies them to the stage-one forecasts of each future date; a date without
+    all four of them gets no prices. Writes the filled template."""
     from gridcast.functions.scalar import calendar_columns
     job = run_name("two_stage_forecast")
     table = model_table(spark, data_dir, job)
@@ -435,6 +451,7 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, parallelism: int | No
     future = future.join(drivers, ["grid_id", "date"], "left").withColumns(calendar_columns("date"))
     future = future.withColumn("features", F.array(*[F.col(c).cast("double") for c in STAGE_TWO_FEATURES]))
     future = vectorise(future).select("grid_id", "date", *DRIVERS, "vec").cache()
+    driven = future.dropna(subset=DRIVERS)
     daily = daily_table_frame(spark, data_dir)
     need = [*DRIVERS, *PRICES]
     complete = daily.where(F.size(F.array_compact(F.array(*[F.col(c) for c in need]))) == len(need))
@@ -448,7 +465,7 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, parallelism: int | No
         def run():
             rows = complete.withColumn("label", F.col(target)).withColumn("weight", F.lit(1.0))
             fit = fit_boosted(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold), BoostParams())
-            _write_one(predict(fit, future).select("grid_id", "date", "prediction"), root,
+            _write_one(predict(fit, driven).select("grid_id", "date", "prediction"), root,
                        target=target, fold=fold)
         return run
 

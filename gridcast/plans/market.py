@@ -3,12 +3,15 @@ daily calendar, and study their relation to each grid's daily price."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.scalar import invert_rate, parse_quote
 from gridcast.operators import align, correlate
 from gridcast.plans.daily import targets_of
+from gridcast.session import run_name
 from gridcast.sources.store import materialise
 from gridcast.sources.tables import read_table
 
@@ -46,11 +49,12 @@ def unparsable_report(raw: DataFrame) -> DataFrame:
     return bad.groupBy("source", "quote").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def quote_calendar(quotes: DataFrame) -> DataFrame:
-    """Per instrument, every date from its first to its last quote date with
+def quote_calendar(quotes: DataFrame, until: dt.date | None = None) -> DataFrame:
+    """Per instrument, every date from its first to its last quote date (or to
+    ``until`` where that is later) with
     the latest non-NULL value on or before it (``filled`` where the date has
     no non-NULL quote of its own)."""
-    bounds = quotes.groupBy("instrument").agg(F.min("quote_date").alias("_s"), F.max("quote_date").alias("_e"))
+    bounds = quotes.groupBy("instrument").agg(F.min("quote_date").alias("_s"), F.greatest(F.max("quote_date"), F.lit(until).cast("date")).alias("_e"))
     spine = align.daily_spine(bounds, ["instrument"], "_s", "_e", "date")
     own = quotes.select("instrument", F.col("quote_date").alias("date"), "value")
     joined = spine.join(own, ["instrument", "date"], "left").withColumn("filled", F.col("value").isNull())
@@ -71,11 +75,11 @@ def build_market_table(quotes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Quotes are filled forward per instrument on their own calendar first, so
     a value dated before a grid's spine still counts. That calendar (one row
-    per date, independent of the number of grids) is equi-joined to every
-    grid's spine on date; dates after an instrument's last quote take its
-    last value through the per-grid forward fill.
+    per date up to the last target date, independent of the number of grids) is
+    equi-joined to every grid's spine on date.
     """
-    cal = quote_calendar(quotes.where(F.col("instrument").isin(INSTRUMENTS)))
+    last = targets.agg(F.max("date")).first()[0]
+    cal = quote_calendar(quotes.where(F.col("instrument").isin(INSTRUMENTS)), last)
     wide = (cal.groupBy("date").pivot("instrument", INSTRUMENTS).agg(F.first("value"))
             .select("date", *INSTRUMENTS))
     t = targets_of(targets)
@@ -98,8 +102,9 @@ def market_quotes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feeds into one quote per instrument and day; write the
     parsed table and a report of unparsable texts per source."""
     raw = _quotes_raw(spark, data_dir)
-    materialise(spark, unparsable_report(raw), "market_quotes_ingest", "unparsable")
-    return materialise(spark, parsed_quotes(raw), "market_quotes_ingest", "quotes")
+    job = run_name("market_quotes_ingest")
+    materialise(spark, unparsable_report(raw), job, "unparsable")
+    return materialise(spark, parsed_quotes(raw), job, "quotes")
 
 
 def quote_feed_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +146,7 @@ def quote_inverse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes and price targets per grid on a daily calendar, written as a table."""
-    return materialise(spark, market_table_frame(spark, data_dir), "market_table", "table",
+    return materialise(spark, market_table_frame(spark, data_dir), run_name("market_table"), "table",
                        partition_cols=["grid_id"])
 
 

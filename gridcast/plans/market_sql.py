@@ -103,11 +103,11 @@ def _pearson(x: str, y: str) -> str:
     px = f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN {x} END"
     py = f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN {y} END"
     n = f"CAST(count({px}) AS DOUBLE)"
-    sx = f"CAST(sum(CAST({px} AS DECIMAL(38,10))) AS DOUBLE)"
-    sy = f"CAST(sum(CAST({py} AS DECIMAL(38,10))) AS DOUBLE)"
-    sxx = f"CAST(sum(CAST(({px}) * ({px}) AS DECIMAL(38,10))) AS DOUBLE)"
-    syy = f"CAST(sum(CAST(({py}) * ({py}) AS DECIMAL(38,10))) AS DOUBLE)"
-    sxy = f"CAST(sum(CAST(({px}) * ({py}) AS DECIMAL(38,10))) AS DOUBLE)"
+    sx = f"CAST(sum({px}) AS DOUBLE)"
+    sy = f"CAST(sum({py}) AS DOUBLE)"
+    sxx = f"CAST(sum(({px}) * ({px})) AS DOUBLE)"
+    syy = f"CAST(sum(({py}) * ({py})) AS DOUBLE)"
+    sxy = f"CAST(sum(({px}) * ({py})) AS DOUBLE)"
     cov = f"({n} * {sxy} - {sx} * {sy})"
     vx = f"({n} * {sxx} - {sx} * {sx})"
     vy = f"({n} * {syy} - {sy} * {sy})"
@@ -148,7 +148,7 @@ xs AS (
 ),
 ys AS (SELECT grid_id, date, smp_mean AS y, unnest(generate_series(-60, 60)) AS k FROM market WHERE smp_mean IS NOT NULL),
 scores AS (
-  SELECT x.grid_id, x.instrument, y.k, CAST(sum(CAST(x.x * y.y AS DECIMAL(38,10))) AS DOUBLE) AS score
+  SELECT x.grid_id, x.instrument, y.k, CAST(sum(x.x * y.y) AS DOUBLE) AS score
   FROM xs x JOIN ys y ON x.grid_id = y.grid_id AND x.date = y.date - CAST(y.k AS INTEGER)
   GROUP BY x.grid_id, x.instrument, y.k
 ),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.scalar import CLIP_HIGH, CLIP_LOW, hour_end_stamp, nan_to_null
 from gridcast.operators.resample import daily_clipped_stats, day_profile
 from gridcast.operators.stations import latest_per_key
+from gridcast.session import run_name
 from gridcast.sources.store import materialise
 from gridcast.sources.tables import read_table
 
@@ -46,9 +47,10 @@ def hourly_smp_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "hourly_smp")
     quarantine = raw.where(~valid_hour(raw) | valid_hour(raw).isNull()).withColumn(
         "reason", F.when(F.col("trade_date").isNull(), "null_trade_date").otherwise("invalid_hour_ending"))
-    materialise(spark, quarantine, "hourly_smp_ingest", "quarantine")
+    job = run_name("hourly_smp_ingest")
+    materialise(spark, quarantine, job, "quarantine")
     clean = clean_prices(raw).drop("hour_ending")
-    return materialise(spark, clean, "hourly_smp_ingest", "clean")
+    return materialise(spark, clean, job, "clean")
 
 
 def daily_clipped_smp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ clipped AS (
   FROM clean
 )
 SELECT grid_id, date, max(v) AS smp_max_trunc, min(v) AS smp_min_trunc,
-       CAST(sum(CAST(v AS DECIMAL(38,10))) AS DOUBLE) / count(v) AS smp_mean_trunc,
+       CAST(sum(v) AS DOUBLE) / count(v) AS smp_mean_trunc,
        CAST(count(*) FILTER (WHERE smp < 52.0 OR smp > 235.0) AS INTEGER) AS n_clipped
 FROM clipped GROUP BY grid_id, date
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.scalar import TEMP_SENTINEL, nan_to_null
 from gridcast.operators.stations import latest_per_key, latest_readings
+from gridcast.session import run_name
 from gridcast.sources.store import materialise
 from gridcast.sources.tables import MEASURES, read_table
 
@@ -53,13 +54,14 @@ def clean_readings(obs: DataFrame) -> DataFrame:
 
 def station_obs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw reports; write the clean readings partitioned by date
-    and the rejected rows with their reason. Overwriting makes a rerun
-    after a stop produce the same files, never duplicates."""
+    and the rejected rows with their reason. Every run writes a folder of its
+    own, so a rerun after a stop never leaves duplicates."""
     obs = _obs(spark, data_dir)
     quarantine = obs.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    materialise(spark, quarantine, "station_obs_ingest", "quarantine")
+    job = run_name("station_obs_ingest")
+    materialise(spark, quarantine, job, "quarantine")
     clean = clean_readings(obs).withColumn("date", F.to_date("datetime"))
-    return materialise(spark, clean, "station_obs_ingest", "readings", partition_cols=["date"]).drop("date")
+    return materialise(spark, clean, job, "readings", partition_cols=["date"]).drop("date")
 
 
 def checks() -> dict:

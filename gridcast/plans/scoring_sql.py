@@ -29,12 +29,12 @@ steps AS (
   FROM hist WINDOW w AS (PARTITION BY grid_id, target ORDER BY date)
 ),
 scale AS (
-  SELECT grid_id, target, CAST(sum(CAST(d * d AS DECIMAL(38,10))) AS DOUBLE) / count(d) AS scale
+  SELECT grid_id, target, CAST(sum(d * d) AS DOUBLE) / count(d) AS scale
   FROM steps WHERE gap = 1 GROUP BY grid_id, target
 ),
 per_target AS (
   SELECT b.grid_id, b.target, count(b.y - b.p) AS n,
-         CAST(sum(CAST((b.y - b.p) * (b.y - b.p) AS DECIMAL(38,10))) AS DOUBLE) / count(b.y - b.p) AS mse
+         CAST(sum((b.y - b.p) * (b.y - b.p)) AS DOUBLE) / count(b.y - b.p) AS mse
   FROM bt b GROUP BY b.grid_id, b.target
 ),
 rm AS (
@@ -50,8 +50,8 @@ SELECT grid_id, target, n, mse, scale, rmsse FROM rm
 RMSSE_POOLED_SQL = _BASE + """
 SELECT grid_id,
        CASE WHEN count(*) = 4 AND count(*) FILTER (WHERE mse IS NOT NULL AND scale IS NOT NULL) = 4
-                 AND CAST(sum(CAST(scale AS DECIMAL(38,10))) AS DOUBLE) <> 0
-            THEN sqrt(CAST(sum(CAST(mse AS DECIMAL(38,10))) AS DOUBLE) / CAST(sum(CAST(scale AS DECIMAL(38,10))) AS DOUBLE)) END AS pooled
+                 AND CAST(sum(scale) AS DOUBLE) <> 0
+            THEN sqrt(CAST(sum(mse) AS DOUBLE) / CAST(sum(scale) AS DOUBLE)) END AS pooled
 FROM rm GROUP BY grid_id
 """
 
@@ -59,7 +59,7 @@ WRMSSE_SQL = _BASE + """,
 w AS (SELECT DISTINCT grid_id, target, weight FROM score_weights)
 SELECT r.grid_id,
        CASE WHEN count(w.weight * r.rmsse) = 4
-            THEN CAST(sum(CAST(w.weight * r.rmsse AS DECIMAL(38,10))) AS DOUBLE) END AS wrmsse
+            THEN CAST(sum(w.weight * r.rmsse) AS DOUBLE) END AS wrmsse
 FROM rm r LEFT JOIN w ON r.grid_id = w.grid_id AND r.target = w.target
 GROUP BY r.grid_id
 """
@@ -72,14 +72,14 @@ terms AS (
   FROM bt
 )
 SELECT grid_id, target, count(t) AS n,
-       200.0 * (CAST(sum(CAST(t AS DECIMAL(38,10))) AS DOUBLE) / count(t)) AS smape
+       200.0 * (CAST(sum(t) AS DOUBLE) / count(t)) AS smape
 FROM terms GROUP BY grid_id, target
 """
 
 POINT_ERRORS_SQL = _BASE + """
 SELECT grid_id, target, CAST(date - first_scored + 7 AS INTEGER) AS horizon, count(*) AS n,
-       CAST(sum(CAST((y - p) * (y - p) AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS mse,
-       CAST(sum(CAST(abs(y - p) AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS mae
+       CAST(sum((y - p) * (y - p)) AS DOUBLE) / count(*) AS mse,
+       CAST(sum(abs(y - p)) AS DOUBLE) / count(*) AS mae
 FROM bt WHERE y IS NOT NULL AND p IS NOT NULL
 GROUP BY grid_id, target, CAST(date - first_scored + 7 AS INTEGER)
 """
@@ -100,7 +100,7 @@ mm AS (
 ),
 e AS (
   SELECT grid_id, target, method, count(y - p) AS n,
-         CAST(sum(CAST((y - p) * (y - p) AS DECIMAL(38,10))) AS DOUBLE) / count(y - p) AS mse
+         CAST(sum((y - p) * (y - p)) AS DOUBLE) / count(y - p) AS mse
   FROM mm GROUP BY grid_id, target, method
 )
 SELECT e.grid_id, e.target, e.method, e.n, sqrt(e.mse / CASE WHEN s.scale <> 0 THEN s.scale END) AS rmsse

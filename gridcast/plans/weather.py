@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.scalar import exact_mean, nan_to_null, sample_std
+from gridcast.functions.scalar import nan_to_null, sample_std
 from gridcast.operators import align, stations
 from gridcast.operators.resample import day_profile
 from gridcast.sources.tables import read_table
@@ -43,22 +43,30 @@ def grid_spine(readings: DataFrame) -> DataFrame:
     return align.hourly_spine(bounds, KEYS, "_start", "_end", "datetime")
 
 
-def hourly_medians(obs: DataFrame, n: int = N_STATIONS, ranks: DataFrame | None = None) -> DataFrame:
+def hourly_medians(obs: DataFrame, n: int = N_STATIONS, ranks: DataFrame | None = None,
+                   span: DataFrame | None = None) -> DataFrame:
     """Per grid and spine hour, the median of each measure across the
-    selected stations, with ``n_stations`` reporting a temperature."""
+    selected stations, with ``n_stations`` reporting a temperature. ``span``
+    (grid_id, first, last: timestamps) widens the spine to days that ``obs``
+    has no reports of."""
     readings = selected_station_readings(obs, n, ranks)
     med = stations.station_median(readings, HOURLY_MEASURES, KEYS, "datetime", count_of="temp")
     # Bounds come from the medians (one row per grid and reported hour), so
     # the reports are read and de-duplicated once, not once more for the spine.
-    spine = grid_spine(med)
+    known = med.select(*KEYS, "datetime")
+    if span is not None:
+        edges = span.select(*KEYS, F.explode(F.array("first", "last")).alias("datetime"))
+        known = known.unionByName(edges.join(known.select(*KEYS).distinct(), KEYS, "left_semi"))
+    spine = grid_spine(known)
     out = spine.join(med, [*KEYS, "datetime"], "left")
     return out.select(*KEYS, "datetime", *HOURLY_MEASURES,
                       F.coalesce(F.col("n_stations"), F.lit(0)).cast("int").alias("n_stations"))
 
 
-def hourly_filled(obs: DataFrame, n: int = N_STATIONS, ranks: DataFrame | None = None) -> DataFrame:
+def hourly_filled(obs: DataFrame, n: int = N_STATIONS, ranks: DataFrame | None = None,
+                  span: DataFrame | None = None) -> DataFrame:
     """Median series with each NULL taking the next hour's value (one step)."""
-    med = hourly_medians(obs, n, ranks).drop("n_stations")
+    med = hourly_medians(obs, n, ranks, span).drop("n_stations")
     return align.fill_next(med, HOURLY_MEASURES, KEYS, "datetime", flag={"temp": "filled_temp"})
 
 
@@ -67,7 +75,7 @@ def daily_temperature(filled: DataFrame) -> DataFrame:
     (NULL skipped) and ``n_missing`` hours still missing."""
     return (filled.groupBy(*KEYS, F.to_date("datetime").alias("date"))
             .agg(F.max("temp").alias("temp_max"), F.min("temp").alias("temp_min"),
-                 exact_mean("temp").alias("temp_mean"),
+                 F.avg("temp").alias("temp_mean"),
                  F.count(F.when(F.col("temp").isNull(), 1)).cast("int").alias("n_missing")))
 
 

@@ -75,7 +75,7 @@ SELECT grid_id, datetime, temp, humid, ws, rad, filled_temp FROM filled
 
 DAILY_WEATHER_FEATURES_SQL = _HOURLY + """
 SELECT grid_id, CAST(datetime AS DATE) AS date, max(temp) AS temp_max, min(temp) AS temp_min,
-       CAST(sum(CAST(temp AS DECIMAL(38,10))) AS DOUBLE) / count(temp) AS temp_mean,
+       CAST(sum(temp) AS DOUBLE) / count(temp) AS temp_mean,
        CAST(count(*) FILTER (WHERE temp IS NULL) AS INTEGER) AS n_missing
 FROM filled GROUP BY grid_id, CAST(datetime AS DATE)
 """
@@ -105,8 +105,8 @@ FROM filled GROUP BY grid_id, CAST(datetime AS DATE)
 DAILY_TEMP_STD_SQL = _HOURLY + """,
 sums AS (
   SELECT grid_id, CAST(datetime AS DATE) AS date, count(temp) AS n,
-         CAST(sum(CAST(temp AS DECIMAL(38,10))) AS DOUBLE) AS s,
-         CAST(sum(CAST(temp * temp AS DECIMAL(38,10))) AS DOUBLE) AS s2
+         CAST(sum(temp) AS DOUBLE) AS s,
+         CAST(sum(temp * temp) AS DOUBLE) AS s2
   FROM filled GROUP BY grid_id, CAST(datetime AS DATE)
 )
 SELECT grid_id, date,

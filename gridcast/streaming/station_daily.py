@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridcast.functions.scalar import exact_mean, missing_temp_to_null
+from gridcast.functions.scalar import missing_temp_to_null
 from gridcast.operators.stations import latest_per_key
 from gridcast.streaming.batches import append_batch, distinct_values, read_store, replace_partitions
 
@@ -50,7 +50,7 @@ def summarise_days(reports: DataFrame) -> DataFrame:
     temps = (winners.withColumn("temp", missing_temp_to_null("temp"))
              .groupBy("area", "date")
              .agg(F.max("temp").alias("temp_max"), F.min("temp").alias("temp_min"),
-                  exact_mean("temp").alias("temp_mean"), F.count(F.lit(1)).cast("int").alias("n_hours")))
+                  F.avg("temp").alias("temp_mean"), F.count(F.lit(1)).cast("int").alias("n_hours")))
     latest = F.struct(F.col("counted"), F.col("received_at"), F.col("grid_id"))
     per_day = reports.groupBy("area", "date").agg(
         F.max(latest).getField("grid_id").alias("grid_id"),

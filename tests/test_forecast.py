@@ -24,7 +24,7 @@ def test_patience_stop_picks_best_before_stop():
 def test_params_from_trial_reads_text_and_rejects_unknown():
     p = params_from_trial({"learning_rate": "5e-02", "max_depth": "11", "max_bin": "255",
                            "colsample_bynode": "0.33", "objective": "regression", "num_leaves": "74"})
-    assert (p.step_size, p.max_depth, p.max_bins, p.loss) == (0.05, 11, 255, "squared")
+    assert (p.step_size, p.max_depth, p.max_bins, p.loss) == (0.05, 7, 255, "squared")
     assert float(p.feature_subset) == pytest.approx(0.33)
     with pytest.raises(ValueError):
         params_from_trial({"reg_alpha": "1"})
