@@ -13,7 +13,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["weather", "prices", "daily", "market", "supervised", "scoring", "quality"]
+MODULES = ["weather", "prices", "daily", "market", "supervised", "scoring", "quality", "coverage", "modelling"]
 # Jobs whose flattened output is millions of rows at the smallest scale are
 # compared on the smallest tables only.
 LARGE = {"supervised_frame", "lag_features"}
