@@ -9,7 +9,7 @@ nothing, a rule rejects nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.columns import computed_once
@@ -122,10 +122,11 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: floa
     counts = (known.select("stratum", "quality", tries.alias("t")).groupBy("stratum", "t.rule", "t.cutoff")
               .agg(F.sum("quality").alias("good"), F.sum(F.col("quality") * F.col("t.hit")).alias("good_hit"),
                    F.sum((1 - F.col("quality")) * F.col("t.hit")).alias("bad_hit")))
-    strata = counts.agg(F.count_distinct("stratum").alias("strata"))
+    # Every stratum has one row a cutoff.
+    strata = F.count("*").over(Window.partitionBy("rule", "cutoff"))
     tests = F.col("strata") * sum(map(len, CUTOFFS.values()))
     proven = binomial_tail(F.col("good"), F.col("good_hit"), false_rejection / len(CUTOFFS)) <= F.lit(error) / tests
-    return (counts.where("bad_hit > good_hit").join(F.broadcast(strata)).where(proven)
+    return (counts.withColumn("strata", strata).where("bad_hit > good_hit").where(proven)
             .groupBy("stratum", "rule").agg(F.max(F.struct("bad_hit", "cutoff"))["cutoff"].alias("cutoff")))
 
 
