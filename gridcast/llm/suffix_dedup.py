@@ -3,7 +3,9 @@
 Windows of a text that share a key (see :mod:`gridcast.llm.repeats`) form a
 suffix bucket. Buckets whose key comes up once can't repeat and are never built.
 The others are dealt to tasks, where whole buckets are sorted a few megabytes at
-a time, so memory stays bounded however large the corpus is.
+a time. A bucket larger than that, such as the surroundings of a line that a
+large part of all documents share, is split into its single windows, which Spark
+counts by their hashes. So memory stays bounded however large the corpus is.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ from gridcast.sources.store import materialise
 
 #: Length in bytes of the grams that name a bucket.
 GRAM = 40
-#: Bytes of text sorted at once.
+#: Bytes of text sorted at once, and the largest bucket that is sorted.
 BLOCK_BYTES = 2 << 20
-#: A random number for every byte value.
-BYTES = np.random.default_rng(7).integers(0, 2 ** 64, 256, np.uint64)
+#: Two random numbers for every byte value.
+BYTES, MORE_BYTES = np.random.default_rng(7).integers(0, 2 ** 64, (2, 256), np.uint64)
 NO_ID = -2 ** 63
-PIECES = "doc_id long, text_key long, start int, key long, piece_key long, piece binary"
+PIECES = "doc_id long, text_key long, start int, key long, large boolean, piece_key long, piece binary"
 
 
 def _describe(window: int):
@@ -48,24 +50,40 @@ def _pieces(window: int):
             for doc, key, text, runs in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text_key", "text", "runs")), strict=True):
                 for r in runs:
                     piece = text[r["start"]:r["stop"] + window - 1]
-                    rows.append((doc, key, r["start"], r["key"], xxhash.xxh3_64_intdigest(piece) - 2 ** 63, piece))
+                    rows.append((doc, key, r["start"], r["key"], r["large"], xxhash.xxh3_64_intdigest(piece) - 2 ** 63, piece))
             columns = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                                             ["doc_id", "text_key", "start", "key", "piece_key", "piece"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()), strict=True)],
+                                             ["doc_id", "text_key", "start", "key", "large", "piece_key", "piece"])
     return run
 
 
-def _sort_buckets(window: int):
+def _windows(pieces: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined pieces and, for each window inside one: its piece, its place
+    there and its place in the joined text."""
+    sizes = np.array([len(p) for p in pieces])
+    counts = sizes - window + 1
+    owner = np.repeat(np.arange(len(pieces)), counts)
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.frombuffer(b"".join(pieces), np.uint8), owner, within, (np.cumsum(sizes) - sizes)[owner] + within
+
+
+def _hash_windows(window: int):
+    """Every window of every piece by two hashes, with the piece's count."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "piece", repeats.TILE):
+            text, owner, within, at = _windows(part.column("piece").to_pylist(), window)
+            hashes = [pa.array(repeats.gram_hashes(table[text], window)[at].view(np.int64)) for table in (BYTES, MORE_BYTES)]
+            yield pa.RecordBatch.from_arrays([part.column("piece_key").take(pa.array(owner)), part.column("n").take(pa.array(owner)),
+                                              pa.array(within.astype(np.int32)), *hashes], ["piece_key", "n", "first", "hash", "more_hash"])
+    return run
+
+
+def _sort_buckets(window: int, block_bytes: int):
     """Per piece, the runs of its windows that occur elsewhere. Pieces come
     bucket by bucket; a block holds whole buckets."""
     def sort(pieces: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
-        sizes = np.array([len(p) for _, p, _ in pieces])
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        counts = sizes - window + 1
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        again = repeated_windows(np.frombuffer(b"".join(p for _, p, _ in pieces), np.uint8), np.repeat(offsets[:-1], counts) + within, window)
-        again |= np.repeat(np.array([n > 1 for _, _, n in pieces]), counts)
-        owner = np.repeat(np.arange(len(pieces)), counts)
+        text, owner, within, at = _windows([p for _, p, _ in pieces], window)
+        again = repeated_windows(text, at, window) | np.array([n > 1 for _, _, n in pieces])[owner]
         # Runs of repeated windows inside one piece.
         edge = np.concatenate([[True], owner[1:] != owner[:-1]])
         before = np.concatenate([[False], again[:-1]]) & ~edge
@@ -79,7 +97,7 @@ def _sort_buckets(window: int):
         held, size, bucket = [], 0, None
         for part in slices(batches, "piece", 1 << 20):
             for key, piece_key, piece, n in zip(*(part.column(c).to_pylist() for c in ("key", "piece_key", "piece", "n")), strict=True):
-                if key != bucket and size > BLOCK_BYTES:
+                if key != bucket and size > block_bytes:
                     yield sort(held)
                     held, size = [], 0
                 held.append((piece_key, piece, n))
@@ -104,7 +122,16 @@ def _cut(window: int):
     return run
 
 
-def remove_repeated_text(spark: SparkSession, docs: DataFrame, window: int = 200) -> DataFrame:
+def _split_buckets(spark: SparkSession, buckets: DataFrame, window: int, job: str) -> DataFrame:
+    """What :func:`_sort_buckets` finds, for buckets of any size."""
+    windows = materialise(spark, buckets.mapInArrow(_hash_windows(window), "piece_key long, n long, first int, hash long, more_hash long"), job, "windows")
+    again = windows.groupBy("hash", "more_hash").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    # As a written table, so that Spark can split a window that very many pieces have.
+    again = materialise(spark, again, job, "repeated-windows")
+    return windows.join(again, ["hash", "more_hash"]).select("piece_key", "first", (F.col("first") + 1).alias("last"))
+
+
+def remove_repeated_text(spark: SparkSession, docs: DataFrame, window: int = 200, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Remove every byte inside a string of ``window`` bytes that also starts
     anywhere else, in the same document or another.
 
@@ -112,7 +139,8 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, window: int = 200
     of the kept bytes. Strings are judged on the input and never cross
     documents. NULL texts are empty; rows without doc_id take part like any
     others; of repeated rows each is a place of its own, so both lose their
-    text; an empty table gives an empty result.
+    text; an empty table gives an empty result. Strings are compared byte by
+    byte, in buckets of more than ``block_bytes`` by 128-bit hashes.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     job = run_name("suffix-dedup")
@@ -122,13 +150,16 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, window: int = 200
     runs = (seen.join(texts, "digest").where("doc_id = first_id")
             .select("doc_id", "text_key", F.explode("runs").alias("r")).select("doc_id", "text_key", "r.*"))
     # As a written table, so that Spark can split a key with very many runs.
-    open_keys = materialise(spark, runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), job, "keys")
-    level = materialise(spark, repeats.with_texts(repeats.keyed_texts(docs), runs.join(open_keys, "key"), ["key", "start", "stop"]), job, "candidates")
+    held = F.sum(F.col("stop") - F.col("start") + window - 1)
+    open_keys = materialise(spark, runs.groupBy("key").agg(F.count("*").alias("n"), (held > block_bytes).alias("large")).where("n > 1").drop("n"), job, "keys")
+    level = materialise(spark, repeats.with_texts(repeats.keyed_texts(docs), runs.join(open_keys, "key"), ["key", "large", "start", "stop"]), job, "candidates")
 
     pieces = level.mapInArrow(_pieces(window), PIECES)
-    buckets = pieces.groupBy("key", "piece_key").agg(F.count("*").alias("n"), F.max("piece").alias("piece"))
-    found = (buckets.repartition("key").sortWithinPartitions("key").select("key", "piece_key", "piece", "n")
-             .mapInArrow(_sort_buckets(window), "piece_key long, first int, last int"))
+    buckets = pieces.groupBy("key", "large", "piece_key").agg(F.count("*").alias("n"), F.max("piece").alias("piece"))
+    found = (buckets.where(~F.col("large")).repartition("key").sortWithinPartitions("key").select("key", "piece_key", "piece", "n")
+             .mapInArrow(_sort_buckets(window, block_bytes), "piece_key long, first int, last int"))
+    if not open_keys.where("large").isEmpty():
+        found = found.unionByName(_split_buckets(spark, buckets.where("large"), window, job))
     again = pieces.select("doc_id", "text_key", "start", "piece_key").join(found, "piece_key").select(
         "doc_id", "text_key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("stop"))
     changed = (repeats.with_texts(level.drop("runs"), again, ["start", "stop"])

@@ -79,8 +79,9 @@ def expected_text(rows, window):
     return Counter(out)
 
 
-def test_text_matches_brute_force(spark, make_docs, odd_rows):
-    found = remove_repeated_text(spark, make_docs(odd_rows)).collect()
+@pytest.mark.parametrize("block_bytes", [2 << 20, 1000, 0])
+def test_text_matches_brute_force(spark, make_docs, odd_rows, block_bytes):
+    found = remove_repeated_text(spark, make_docs(odd_rows), block_bytes=block_bytes).collect()
     assert Counter(map(tuple, found)) == expected_text(odd_rows, 200)
 
 
