@@ -32,7 +32,7 @@ BLOCK_BYTES = 2 << 20
 #: Two random numbers for every byte value.
 BYTES, MORE_BYTES = np.random.default_rng(7).integers(0, 2 ** 64, (2, 256), np.uint64)
 NO_ID = -2 ** 63
-PIECES = "doc_id long, text_key long, start int, key long, large boolean, piece_key long, piece binary"
+PIECES = "doc_id long, text_key long, start int, key long, piece_key long, piece binary"
 
 
 def _describe(window: int):
@@ -50,10 +50,10 @@ def _pieces(window: int):
             for doc, key, text, runs in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text_key", "text", "runs")), strict=True):
                 for r in runs:
                     piece = text[r["start"]:r["stop"] + window - 1]
-                    rows.append((doc, key, r["start"], r["key"], r["large"], xxhash.xxh3_64_intdigest(piece) - 2 ** 63, piece))
+                    rows.append((doc, key, r["start"], r["key"], xxhash.xxh3_64_intdigest(piece) - 2 ** 63, piece))
             columns = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()), strict=True)],
-                                             ["doc_id", "text_key", "start", "key", "large", "piece_key", "piece"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                                             ["doc_id", "text_key", "start", "key", "piece_key", "piece"])
     return run
 
 
@@ -155,11 +155,16 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, window: int = 200
     level = materialise(spark, repeats.with_texts(repeats.keyed_texts(docs), runs.join(open_keys, "key"), ["key", "large", "start", "stop"]), job, "candidates")
 
     pieces = level.mapInArrow(_pieces(window), PIECES)
-    buckets = pieces.groupBy("key", "large", "piece_key").agg(F.count("*").alias("n"), F.max("piece").alias("piece"))
-    found = (buckets.where(~F.col("large")).repartition("key").sortWithinPartitions("key").select("key", "piece_key", "piece", "n")
+
+    def buckets(large: bool) -> DataFrame:
+        # Runs are left out before their text is cut, not after.
+        part = level.withColumn("runs", F.filter("runs", lambda r: r["large"] == large)).where(F.size("runs") > 0)
+        return part.mapInArrow(_pieces(window), PIECES).groupBy("key", "piece_key").agg(F.count("*").alias("n"), F.max("piece").alias("piece"))
+
+    found = (buckets(large=False).repartition("key").sortWithinPartitions("key").select("key", "piece_key", "piece", "n")
              .mapInArrow(_sort_buckets(window, block_bytes), "piece_key long, first int, last int"))
     if not open_keys.where("large").isEmpty():
-        found = found.unionByName(_split_buckets(spark, buckets.where("large"), window, job))
+        found = found.unionByName(_split_buckets(spark, buckets(large=True), window, job))
     again = pieces.select("doc_id", "text_key", "start", "piece_key").join(found, "piece_key").select(
         "doc_id", "text_key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("stop"))
     changed = (repeats.with_texts(level.drop("runs"), again, ["start", "stop"])
