@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Each rule measures one kind of junk in a text. Its cutoff is chosen per stratum
-on labelled documents: a cutoff is allowed only if an exact binomial test shows
-that it rejects no more than a stated share of good documents, corrected for
-all the strata, rules and cutoffs that are tried. Where the labels prove
-nothing, a rule rejects nothing.
+Each rule measures one kind of junk in a text. Per stratum, the rules are
+tightened together in one fixed order, for as long as an exact binomial test on
+labelled documents shows that all of them together reject no more than a stated
+share of good ones. As the order is fixed, the test is corrected for the number
+of strata only. Where the labels prove nothing, a rule rejects nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ CUTOFFS = {
     "repeat_share": [0.05, 0.1, 0.2, 0.3],
     "line_share": [0.1, 0.2, 0.3, 0.5],
 }
+#: The order in which rules are tightened: the loosest cutoff of each, then the next.
+STEPS = [(rule, cutoffs[-i]) for i in range(1, max(map(len, CUTOFFS.values())) + 1) for rule, cutoffs in CUTOFFS.items() if i <= len(cutoffs)]
 
 
 def _repeat_words(words: Column) -> Column:
@@ -108,25 +110,38 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: floa
     """The cutoff of every rule that has one, per stratum: stratum, rule, cutoff.
 
     With chance 1 - ``error``, in no stratum do all rules together reject more
-    than ``false_rejection`` of the good documents. Among the allowed cutoffs
-    that reject more bad than good documents, the one that rejects most bad
-    ones wins, and of equals the loosest. Labels other than 0 and 1 and ids
-    without a document are ignored; an id labelled twice counts once, as bad if
-    any label says so.
+    than ``false_rejection`` of the good documents. A stratum needs
+    log(error / strata) / log(1 - false_rejection) good labels for any cutoff:
+    149 if no other has so many, 217 if four have. Among the allowed cutoffs that
+    reject more bad than good documents, the one that rejects most bad ones
+    wins. Labels other than 0 and 1 and ids without a document are ignored; an
+    id labelled twice counts once, as bad if any label says so.
     """
     marked = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     # Documents that the base rules reject anyway prove nothing about the cutoffs.
     known = measured.where(~F.col("base_failed")).select("doc_id", "stratum", *CUTOFFS).join(marked, "doc_id")
-    tries = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (F.col(rule) > c).cast("int").alias("hit"))
-                                for rule, cutoffs in CUTOFFS.items() for c in cutoffs]))
-    counts = (known.select("stratum", "quality", tries.alias("t")).groupBy("stratum", "t.rule", "t.cutoff")
-              .agg(F.sum("quality").alias("good"), F.sum(F.col("quality") * F.col("t.hit")).alias("good_hit"),
-                   F.sum((1 - F.col("quality")) * F.col("t.hit")).alias("bad_hit")))
-    # Every stratum has one row a cutoff.
-    strata = F.count("*").over(Window.partitionBy("rule", "cutoff"))
-    tests = F.col("strata") * sum(map(len, CUTOFFS.values()))
-    proven = binomial_tail(F.col("good"), F.col("good_hit"), false_rejection / len(CUTOFFS)) <= F.lit(error) / tests
-    return (counts.withColumn("strata", strata).where("bad_hit > good_hit").where(proven)
+    # Documents over the same cutoffs count together: at most 750 kinds a stratum.
+    kinds = (known.groupBy("stratum", F.array(*[F.col(rule) > c for rule, c in STEPS]).alias("over"))
+             .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
+    # Steps that reject no further bad document are left out. The good documents
+    # have no say in that, so the test on them stays exact.
+    first = F.array_position("over", True).cast("int")
+    kinds = kinds.withColumn("used", F.collect_set(F.when((F.col("bad") > 0) & (first > 0), first)).over(Window.partitionBy("stratum")))
+    kinds = kinds.withColumn("falls", F.array_min(F.filter("used", lambda i: F.element_at("over", i))))
+    steps = F.explode(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(rule).alias("rule"), F.lit(c).alias("cutoff")) for i, (rule, c) in enumerate(STEPS, 1)]))
+    count = lambda what, when: F.sum(F.when(when, F.col(what)).otherwise(0))
+    over = F.element_at("over", F.col("step"))
+    counts = (kinds.select("*", steps.alias("s")).select("*", "s.*").groupBy("stratum", "step", "rule", "cutoff")
+              .agg(F.sum("good").alias("good"), count("good", F.col("falls") <= F.col("step")).alias("good_lost"),
+                   count("good", over).alias("good_hit"), count("bad", over).alias("bad_hit"),
+                   F.max(F.array_contains("used", F.col("step"))).alias("used")))
+    # Every stratum has one row a step. Those with too few good labels to prove
+    # anything even alone are not tested, so they don't count.
+    able = F.pow(F.lit(1 - false_rejection), F.col("good")) <= error
+    strata = F.greatest(F.sum(able.cast("int")).over(Window.partitionBy("step")), F.lit(1))
+    # Later steps lose no fewer good documents, so none passes after one that failed.
+    proven = binomial_tail(F.col("good"), F.col("good_lost"), false_rejection) <= F.lit(error) / F.col("strata")
+    return (counts.withColumn("strata", strata).where("used and bad_hit > good_hit").where(proven)
             .groupBy("stratum", "rule").agg(F.max(F.struct("bad_hit", "cutoff"))["cutoff"].alias("cutoff")))
 
 

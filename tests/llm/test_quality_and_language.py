@@ -50,14 +50,30 @@ def labelled(n):
 
 
 def test_cutoffs_need_proof(spark, make_docs):
-    for n, strata in ((80, set()), (8000, {"en"})):
+    # Of two strata, each needs 183 good labels: "de" has 12, 150 and 1,200.
+    for n, strata in ((80, set()), (1000, {"en"}), (8000, {"de", "en"})):
         rows, marks = labelled(n)
         labels = spark.createDataFrame([*marks, (None, 1), (1, 1), (10 ** 9, 0)], "doc_id long, quality int")
         measured = measure(make_docs(rows))
         cutoffs = choose_cutoffs(measured, labels).where("rule = 'symbol_share'").collect()
         assert {r["stratum"] for r in cutoffs} == strata
     judged = {r["doc_id"]: r["kept"] for r in apply_quality_rules(spark, make_docs(rows), labels).collect()}
-    assert all(judged[i] == (good == 1) for i, good in marks if i % 5)
+    assert all(judged[i] == (good == 1) for i, good in marks)
+
+
+def test_rules_together_keep_good_documents(spark):
+    """Made-up shares: two rules that each reject 1.5% of the good documents may
+    not both act, and a rule that finds no bad document doesn't stop the others."""
+    def cutoffs(rows):
+        shares = spark.createDataFrame([(i, "en", *r[:4], False) for i, r in enumerate(rows)],
+                                       "doc_id long, stratum string, symbol_share double, capital_share double, repeat_share double, line_share double, base_failed boolean")
+        labels = spark.createDataFrame([(i, r[4]) for i, r in enumerate(rows)], "doc_id long, quality int")
+        return {(r["rule"], r["cutoff"]) for r in choose_cutoffs(shares, labels).collect()}
+
+    good, symbols, capitals = (0.0, 0.0, 0.0, 0.0, 1), (0.3, 0.0, 0.0, 0.0), (0.0, 0.8, 0.0, 0.0)
+    bad = [(*symbols, 0)] * 200 + [(*capitals, 0)] * 200
+    assert cutoffs([good] * 9700 + [(*symbols, 1)] * 150 + [(*capitals, 1)] * 150 + bad) == {("symbol_share", 0.2)}
+    assert cutoffs([good] * 9700 + [(0.0, 0.0, 0.0, 0.9, 1)] * 300 + bad) == {("symbol_share", 0.2), ("capital_share", 0.7)}
 
 
 def test_quality_model_on_held_out_documents(spark, make_docs, odd_rows):
