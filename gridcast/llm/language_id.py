@@ -79,19 +79,25 @@ def _most_frequent(counts: DataFrame, by: list[str], most: int) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank")
 
 
+def log_frequencies(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Log frequencies by language from counts by language."""
+    totals = sum(table.values()) + 0.5 * len(table)
+    return {term: np.log((n + 0.5) / totals) for term, n in table.items()}
+
+
 def train_language_model(spark: SparkSession, docs: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageModel:
     """Learn from text and lang of ``docs``; rows without lang are left out.
 
-    Of a language with more than ``train_docs`` documents, about that many are
-    used, chosen by a hash of the text. The tables sent to the driver are
-    bounded per language.
+    Of a language with more than ``train_docs`` different texts, about that many
+    are used, chosen by hash; copies of a text count once. The tables sent to
+    the driver are bounded per language.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], [])
     shares = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, train_docs / n))])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(shares, F.col("lang")) * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(shares, F.col("lang")) * 1_000_000).distinct()
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term"))
     counts = materialise(spark, words.groupBy("lang", "term").agg(F.count("*").alias("n")), run_name("language-id"), "words")
     padded = F.concat(F.lit(" "), "term", F.lit(" "))
@@ -102,15 +108,13 @@ def train_language_model(spark: SparkSession, docs: DataFrame, train_docs: int =
               .groupBy("lang", "g.size", "g.term").agg(F.sum("n").alias("n")))
     every = (_most_frequent(counts, ["lang"], MOST_WORDS).select("lang", F.lit(0).alias("size"), "term", "n")
              .unionByName(_most_frequent(pieces, ["lang", "size"], MOST_GRAMS)))
-    languages = sorted(sizes)
+    rows = every.collect()
+    # A language without a single word has nothing to be known by.
+    languages = sorted({r["lang"] for r in rows})
     tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
-    for r in every.collect():
+    for r in rows:
         tables[r["size"]].setdefault(r["term"], np.zeros(len(languages)))[languages.index(r["lang"])] = r["n"]
-    for table in tables:
-        totals = sum(table.values(), np.zeros(len(languages))) + 1.0
-        for term, n in table.items():
-            table[term] = np.log((n + 0.5) / totals)
-    return LanguageModel(languages, tables)
+    return LanguageModel(languages, [log_frequencies(t) for t in tables])
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataFrame:

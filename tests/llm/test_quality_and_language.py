@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm.language_id import identify_languages
+from gridcast.llm.language_id import identify_languages, train_language_model
 from gridcast.llm.quality_model import score_quality
 from gridcast.llm.quality_rules import apply_quality_rules, binomial_tail, choose_cutoffs, measure
 from tests.llm.conftest import prose
@@ -105,3 +105,17 @@ def test_languages_without_training(spark, make_docs, odd_rows):
     found = identify_languages(spark, make_docs(odd_rows), F.lit(True)).collect()
     assert len(found) == len(odd_rows) and {r["lang_pred"] for r in found} == {"und"}
     assert identify_languages(spark, make_docs([]), F.lit(False)).count() == 0
+
+
+def test_language_of_one_short_document(spark, make_docs):
+    rows = [(i, prose(i, 40, GERMAN) if i % 2 else prose(i, 40), "de" if i % 2 else "en", "s") for i in range(1, 200)]
+    rows += [(1000, "talo kissa järvi", "fi", "s"), (1003, "kissa talo", "fi", "s"), (1006, "12 - 7", "none", "s")]
+    found = identify_languages(spark, make_docs(rows), F.col("doc_id") % 3 == 0).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found if r["doc_id"] != 1006} == {i: lang for i, _, lang, _ in rows if i != 1006}
+
+
+def test_language_of_copies_is_learned(spark, make_docs):
+    rows = [(i, prose(i, 40), "en", "s") for i in range(200)] + [(i, f"{GERMAN[i % 4]} küche", f"l{i % 4}", "s") for i in range(1000, 1800)]
+    model = train_language_model(spark, make_docs(rows), train_docs=20)
+    assert model.languages == ["en", "l0", "l1", "l2", "l3"]
+    assert all(model.word(GERMAN[i]).argmax() == i + 1 for i in range(4))
