@@ -35,7 +35,7 @@ class WindowSearch:
 
     length: int
     shift: dict[tuple[bytes, ...], int] = field(default_factory=dict)
-    ending: dict[tuple[bytes, ...], dict[tuple[bytes, ...], list[str]]] = field(default_factory=dict)
+    ending: dict[tuple[bytes, ...], dict[tuple[bytes, ...], list[str | None]]] = field(default_factory=dict)
 
     @property
     def block(self) -> int:
@@ -45,7 +45,7 @@ class WindowSearch:
     def longest(self) -> int:
         return self.length - self.block + 1
 
-    def add(self, window: tuple[bytes, ...], item: str) -> None:
+    def add(self, window: tuple[bytes, ...], item: str | None) -> None:
         block, longest = self.block, self.longest
         for end in range(block, self.length + 1):
             key = window[end - block:end]
@@ -54,7 +54,7 @@ class WindowSearch:
         if item not in items:
             items.append(item)
 
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, list[str]]]:
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, list[str | None]]]:
         """Start and items of every window that occurs in ``words``."""
         shift, longest, length, block = self.shift.get, self.longest, self.length, self.block
         end, n = length, len(words)
@@ -70,7 +70,7 @@ class WindowSearch:
             end += 1
 
 
-def window_searches(items: list[tuple[str, bytes]], window: int) -> list[WindowSearch]:
+def window_searches(items: list[tuple[str | None, bytes]], window: int) -> list[WindowSearch]:
     """One search per window length: ``window`` words, and shorter whole items."""
     by_length: dict[int, WindowSearch] = {}
     for item, text in items:
@@ -85,7 +85,7 @@ def window_searches(items: list[tuple[str, bytes]], window: int) -> list[WindowS
 def _tables(benchmark: DataFrame, window: int, most: int) -> Iterator[list[WindowSearch]]:
     """Search tables for the whole benchmark, each over at most ``most`` bytes."""
     held, size = [], 0
-    rows = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text"))
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text"))
     for item, text in rows.toLocalIterator():
         if held and size + len(text or b"") > most:
             yield window_searches(held, window)
@@ -116,8 +116,8 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
 
     Returns doc_id, text_hash (XXH64 of the text), n_words, spans (start and
     end word of every covered run, end exclusive) and items (the item ids
-    found, sorted). NULL texts have no words; items without words or id are
-    never found; repeated rows are judged alike; an empty table gives an empty
+    found, sorted). NULL texts have no words; items without words are never
+    found; those without id count in spans, but not in items; repeated rows are judged alike; an empty table gives an empty
     result. The benchmark is a stated query set: tables of at most
     ``table_bytes`` of it are sent to the executors and searched one by one.
     """
@@ -131,7 +131,7 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
                     hits = [(at, at + s.length, items) for s in searches for at, items in s.find(words)]
                     n_words.append(len(words))
                     spans.append(merge_runs([h[:2] for h in hits]))
-                    found.append(sorted({x for h in hits for x in h[2]}))
+                    found.append(sorted({x for h in hits for x in h[2] if x is not None}))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_hash"), pa.array(n_words, pa.int64()), pa.array(spans, SPANS),
                      pa.array(found, pa.list_(pa.string()))], ["doc_id", "text_hash", "n_words", "spans", "items"])

@@ -22,11 +22,11 @@ def expected_hits(rows, items, window=10):
         for item, item_text in items:
             w = split(item_text)
             n = min(window, len(w))
-            grams = {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if n and item is not None else set()
+            grams = {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if n else set()
             for i in range(len(words) - n + 1) if grams else []:
                 if tuple(words[i:i + n]) in grams:
                     hit |= set(range(i, i + n))
-                    names.add(str(item))
+                    names |= {str(item)} - {"None"}
         found.append((doc, len(words), len(hit), tuple(sorted(names))))
     return Counter(found)
 
