@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import decontaminate, language_id, mixing, quality_model, quality_rules, sharding, simhash, substring_dedup, suffix_dedup, token_counts
+from gridcast.llm import (decontaminate, language_id, mixing, piece_codec, quality_model, quality_rules, sharding, simhash,
+                          substring_dedup, suffix_dedup, token_counts)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +77,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document inside 200-byte strings that occur elsewhere."""
     return suffix_dedup.remove_repeated_text(spark, _table(spark, data_dir, "documents"))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    found = piece_codec.decode_ids(piece_codec.encode_texts(_table(spark, data_dir, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
