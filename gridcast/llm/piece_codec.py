@@ -18,7 +18,6 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +25,12 @@ from pyspark.sql import functions as F
 from gridcast.llm.batches import slices
 
 SPACE = "▁"  # how models write a space
-#: A run of spaces with the text behind it, to the end of the line.
-RUN = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+NUMBERS = r"\d_¹²³"
+LETTERS, OTHERS = rf"[^\W{NUMBERS}]", rf"(?:[{NUMBERS}]|[^\w{SPACE}\n])"
+#: Ways to cut a text into runs, finest first. A model uses the first that cuts none of its pieces.
+RUNS = [re.compile(p) for p in (rf"{SPACE}+(?:{LETTERS}+|{OTHERS}*)|{LETTERS}+|{OTHERS}+|\n", rf"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", r"(?s:.+)")]
 #: Rows of each table that a worker remembers runs or token pairs in, and the longest such run in characters.
-CACHE_ROWS, CACHE_CHARS = 200_000, 40
+CACHE_ROWS, CACHE_CHARS = 250_000, 40
 NEVER = float("-inf")
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -56,16 +57,15 @@ class PieceCodec:
         plain = [i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.pieces = dict(zip(plain, model.id_to_piece(plain), strict=True))
         self.scores = dict(zip(self.pieces.values(), model.get_score(plain), strict=True))
-        # Runs are encoded on their own if no piece reaches over their ends.
-        self.whole = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.scores)
+        self.cut = next(run for run in RUNS if all(map(run.fullmatch, self.scores))).findall
         self.automaton = ahocorasick.Automaton()
         for i, piece in self.pieces.items():
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.growths: dict[int, Growth | None] = {}
         self.apart: dict[int, bool] = {}
-        self.runs: dict[str, list[int]] = {}
-        self.older_runs: dict[str, list[int]] = {}
+        self.runs: dict[str, bytes] = {}
+        self.older_runs: dict[str, bytes] = {}
 
     def _grow(self, piece: str) -> Growth | None:
         """The merges that make ``piece`` from its characters; None if they end elsewhere."""
@@ -128,19 +128,19 @@ class PieceCodec:
                 end -= len(self.pieces[token])
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def _run(self, text: str) -> bytes:
+        """Ids of a run as bytes, from the tables where they have it."""
+        found = self.older_runs.get(text) or np.array(self.encode_run(text), np.int32).tobytes()
+        if len(text) <= CACHE_CHARS:
+            if len(self.runs) > CACHE_ROWS:  # runs that come up again move to the new table
+                self.older_runs, self.runs = self.runs, {}
+            self.runs[text] = found
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without begin or end ids."""
-        text, ids = self.model.normalize(text), []
-        for run in [text] if self.whole else RUN.findall(text):
-            found = self.runs.get(run)
-            if found is None:
-                found = self.older_runs.get(run) or self.encode_run(run)
-                if len(run) <= CACHE_CHARS:
-                    if len(self.runs) > CACHE_ROWS:  # runs that come up again move to the new table
-                        self.older_runs, self.runs = self.runs, {}
-                    self.runs[run] = found
-            ids += found
-        return ids
+        known = self.runs.get
+        return np.frombuffer(b"".join([known(run) or self._run(run) for run in self.cut(self.model.normalize(text))]), np.int32)
 
 
 def _path(model: str | None) -> str:
@@ -150,18 +150,16 @@ def _path(model: str | None) -> str:
 def _encode(model: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec = PieceCodec(_path(model))
     for part in slices(batches):
-        flat, ends = [], [0]
-        for text in part.column("text").to_pylist():
-            flat += codec.encode(text or "")
-            ends.append(len(flat))
-        ids = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32)), pa.array(np.array(flat, np.int32)))
+        each = [codec.encode(text.as_py() or "") for text in part.column("text")]
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, each)]), pa.int32()), pa.array(np.concatenate(each)))
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
 
 def _decode(model: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec = sentencepiece.SentencePieceProcessor(model_file=_path(model))
     for batch in batches:
-        texts = [codec.decode(ids) if ids else "" for ids in pc.fill_null(batch.column("ids"), []).to_pylist()]
+        # One list at a time: as Python numbers, those of a whole batch would take hundreds of megabytes.
+        texts = [codec.decode(ids.values.to_pylist()) if ids.is_valid and len(ids) else "" for ids in batch.column("ids")]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 import sentencepiece
 
-from gridcast.llm.piece_codec import DEFAULT_MODEL, PieceCodec, decode_ids, encode_texts
+from gridcast.llm.piece_codec import DEFAULT_MODEL, RUNS, PieceCodec, decode_ids, encode_texts
 
 #: Made-up odd texts: spaces in rows, control characters, byte pieces, strings that look like special pieces.
 ODD = ["", " ", "   a  b ", "\n\n x\t", "▁▁x ▁", "<s>a</s><0x0A><unk>", "a\x00b", "漢字🙂é́ ﬁ", "aaaaaaaaaaaaa", "x" * 5000, "2024-01-01 12:30:59.999"]
@@ -23,7 +23,15 @@ def test_random_texts_match_the_library(codec):
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 6))) for _ in range(4000)]
     texts += [rng.choice(pieces) * rng.randint(2, 9) + rng.choice(pieces) for _ in range(2000)]
     texts += ["".join(rng.choice("etaoin shr\n") for _ in range(rng.randint(1, 40))) for _ in range(4000)]
-    assert [codec.encode(t) for t in texts + ODD] == codec.model.encode(texts + ODD)
+    assert [codec.encode(t).tolist() for t in texts + ODD] == codec.model.encode(texts + ODD)
+
+
+def test_coarser_cuts_give_the_same_ids(codec, monkeypatch):
+    assert codec.cut.__self__ is RUNS[0]
+    for run in RUNS:
+        monkeypatch.setattr(codec, "cut", run.findall)
+        codec.runs.clear()
+        assert [codec.encode(t).tolist() for t in ODD] == codec.model.encode(ODD)
 
 
 def test_the_border_of_two_tokens(codec):
