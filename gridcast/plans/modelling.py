@@ -3,12 +3,15 @@ daily features as they stood one day later."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.scalar import calendar_columns, missing_temp_to_null
 from gridcast.operators.stations import latest_per_key, rank_first_seen
 from gridcast.plans.daily import PRICE_STATS, TARGETS, WEATHER, load_daily_inputs
+from gridcast.plans.forecasting import SPECS, EnsembleSpec
 from gridcast.plans.market import INSTRUMENTS, market_table_frame
 from gridcast.plans.prices import daily_prices
 from gridcast.plans.quality import off_hour
@@ -78,11 +81,49 @@ def features_as_known(targets: DataFrame, obs: DataFrame, prices: DataFrame) ->
     return dates.join(weather, KEY, "left").join(price, KEY, "left").select(*KEY, *WEATHER, *PRICE_STATS)
 
 
+def sample_audit(table: DataFrame, specs: list[EnsembleSpec]) -> DataFrame:
+    """How many training samples every grid offers per target and horizon, and
+    how many of them a missing value spoils.
+
+    ``table`` has a row per grid and day. A sample is an origin with a full
+    window behind it and a day ``horizon`` days ahead; ``latest_complete`` is
+    about the window that forecasts start from.
+    """
+    days = Window.partitionBy("grid_id").orderBy("date")
+    missing = lambda c: F.col(c).isNull() | F.isnan(c)
+    placed = table.withColumns({"pos": F.row_number().over(days) - 1, "n": F.count("*").over(Window.partitionBy("grid_id"))})
+    each, gaps, labels = [], {}, {}
+    for i, spec in enumerate(specs):
+        depth = max(d for _, d in spec.window)
+        gap = F.greatest(*[missing(c) for c, d in spec.window if d == depth])
+        gaps[f"gap_{i}"] = F.max(gap).over(days.rowsBetween(-depth, 0))
+        labels[f"ahead_{i}"] = F.array(*[F.struct(F.lit(h).alias("horizon"), F.lead(missing(spec.target), h).over(days).alias("unlabelled")) for h in spec.horizons])
+        each.append(F.struct(F.lit(spec.target).alias("target"), F.lit(depth).alias("depth"), F.lit(spec.recent).cast("int").alias("recent"),
+                             F.col(f"gap_{i}").alias("gap"), F.col(f"ahead_{i}").alias("ahead")))
+    rows = placed.withColumns(gaps | labels).select("grid_id", "pos", "n", F.explode(F.array(*each)).alias("s")).select(
+        "grid_id", "pos", "n", "s.target", "s.depth", "s.recent", "s.gap", F.explode("s.ahead").alias("ahead"))
+    full, last = F.col("pos") >= F.col("depth"), F.col("n") - F.col("ahead.horizon")
+    sample = full & (F.col("pos") < last) & (F.col("recent").isNull() | (F.col("pos") >= last - F.col("recent")))
+    spoilt = F.col("ahead.unlabelled")
+    return rows.groupBy("grid_id", "target", F.col("ahead.horizon")).agg(
+        F.count_if(sample).alias("n_samples"), F.count_if(sample & spoilt).alias("n_unlabelled"),
+        F.count_if(sample & ~spoilt & F.col("gap")).alias("n_incomplete"), F.count_if(sample & ~spoilt & ~F.col("gap")).alias("n_usable"),
+        F.max((F.col("pos") == F.col("n") - 1) & full & ~F.col("gap")).alias("latest_complete"))
+
+
 # ---- query jobs ----
 
+def training_sample_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training samples that each grid, target and horizon offers to the ensembles."""
+    table = write_modelling_table(spark, data_dir, work_path(spark, run_name("training_sample_audit"), "csv"))
+    return sample_audit(table, list(SPECS.values()))
+
+
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that forecasts learn from, exchanged as CSV without loss."""
-    return write_modelling_table(spark, data_dir, work_path(spark, run_name("modelling_table"), "csv"))
+    """The table that forecasts learn from, exchanged as CSV without loss. Every
+    input folder has one output folder, which a rerun replaces."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return write_modelling_table(spark, data_dir, work_path(spark, "modelling_table", source, "csv"))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.scalar import CLIP_HIGH, CLIP_LOW, hour_end_stamp, nan_to_null
+from gridcast.operators.asof import attach_known
 from gridcast.operators.resample import daily_clipped_stats, day_profile
 from gridcast.operators.stations import latest_per_key
 from gridcast.session import run_name
@@ -73,3 +74,54 @@ def price_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(F.col("smp") < CLIP_LOW, 1)).alias("n_below"),
                  F.count(F.when(F.col("smp") < 0, 1)).alias("n_negative"),
                  F.max("smp").alias("smp_max"), F.min("smp").alias("smp_min")))
+
+
+def usable_prices(raw: DataFrame) -> DataFrame:
+    """Published prices of a valid hour that are numbers."""
+    return raw.where(valid_hour(raw)).withColumn("smp", nan_to_null("smp")).where(F.col("smp").isNotNull())
+
+
+def reconcile_targets(targets: DataFrame, raw: DataFrame) -> DataFrame:
+    """Official daily price targets beside the hourly prices behind them.
+
+    Per grid and date: hours with a price, hours whose first and latest price
+    differ, statistics of the latest prices, and a status: ``current`` if the
+    target agrees with the latest prices, ``outdated`` if only with the first
+    ones, ``unexplained`` if with neither, ``incomplete`` under 24 hours, and
+    ``no_target``. Means are compared within the rounding of the targets to cents.
+    """
+    usable = valid_hour(raw) & nan_to_null("smp").isNotNull()
+    when = F.when(usable, F.struct("published_at", "smp"))
+    earliest = F.when(usable, F.struct("published_at", -F.col("smp")))
+    hours = raw.groupBy("grid_id", F.col("trade_date").alias("date"), "hour_ending").agg(
+        F.min_by("smp", earliest).alias("first"), F.max_by("smp", when).alias("latest"))
+    stats = lambda c: [F.max(c).alias(f"{c}_max"), F.min(c).alias(f"{c}_min"), F.avg(c).alias(f"{c}_mean")]
+    days = hours.groupBy("grid_id", "date").agg(
+        F.count("latest").cast("int").alias("n_hours"), F.count_if(F.col("first") != F.col("latest")).cast("int").alias("n_corrected"),
+        *stats("latest"), *stats("first")).where(F.col("date").isNotNull())
+    official = targets.select("grid_id", "date", "smp_max", "smp_min", "smp_mean", F.lit(True).alias("official")).dropDuplicates(["grid_id", "date"])
+
+    def agrees(c: str):
+        return ((F.col(f"{c}_max") == F.col("smp_max")) & (F.col(f"{c}_min") == F.col("smp_min"))
+                & (F.abs(F.col(f"{c}_mean") - F.col("smp_mean")) < 0.006))
+
+    n_hours = F.coalesce("n_hours", F.lit(0))
+    status = (F.when(F.col("official").isNull(), "no_target").when(n_hours < 24, "incomplete").when(agrees("latest"), "current")
+              .when(agrees("first"), "outdated").otherwise("unexplained"))
+    return days.join(official, ["grid_id", "date"], "full").select(
+        "grid_id", "date", n_hours.alias("n_hours"), F.coalesce("n_corrected", F.lit(0)).alias("n_corrected"),
+        "latest_max", "latest_min", "latest_mean", status.alias("status"))
+
+
+def target_price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose official price targets no longer agree with the hourly prices."""
+    return reconcile_targets(read_table(spark, data_dir, "grid_targets"), read_table(spark, data_dir, "hourly_smp"))
+
+
+def station_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station report with the newest hourly price of its grid that was
+    known when the report arrived; a correction of an older hour never replaces
+    a newer hour's price."""
+    reports = read_table(spark, data_dir, "station_obs").select("area", "grid_id", "datetime", "received_at", "temp")
+    prices = usable_prices(read_table(spark, data_dir, "hourly_smp")).withColumn("price_hour", hour_end_stamp("trade_date", "hour_ending"))
+    return attach_known(spark, reports, prices, ["grid_id"], "received_at", "published_at", ["price_hour", "published_at", "smp"], prefer=["price_hour"])

@@ -41,3 +41,44 @@ SELECT grid_id, CAST(date_trunc('month', price_date) AS DATE) AS month, count(*)
        count(*) FILTER (WHERE smp < 0) AS n_negative, max(smp) AS smp_max, min(smp) AS smp_min
 FROM clean WHERE smp IS NOT NULL GROUP BY grid_id, date_trunc('month', price_date)
 """
+
+_USABLE = "hour_ending BETWEEN 1 AND 24 AND smp IS NOT NULL AND NOT isnan(smp)"
+
+TARGET_PRICE_RECONCILIATION_SQL = f"""
+WITH hours AS (
+  SELECT grid_id, trade_date AS date, hour_ending,
+         first(smp ORDER BY published_at, smp DESC) AS first_price, first(smp ORDER BY published_at DESC, smp DESC) AS latest
+  FROM hourly_smp WHERE {_USABLE} GROUP BY ALL
+),
+days AS (
+  SELECT grid_id, date, count(*) AS n_hours, count(*) FILTER (first_price <> latest) AS n_corrected,
+         max(latest) AS latest_max, min(latest) AS latest_min, avg(latest) AS latest_mean,
+         max(first_price) AS first_max, min(first_price) AS first_min, avg(first_price) AS first_mean
+  FROM hours GROUP BY ALL
+),
+keys AS (SELECT grid_id, date FROM grid_targets UNION SELECT grid_id, trade_date FROM hourly_smp WHERE trade_date IS NOT NULL),
+official AS (SELECT DISTINCT grid_id, date, smp_max, smp_min, smp_mean, true AS official FROM grid_targets)
+SELECT k.grid_id, k.date, CAST(coalesce(n_hours, 0) AS INTEGER) AS n_hours, CAST(coalesce(n_corrected, 0) AS INTEGER) AS n_corrected,
+       latest_max, latest_min, latest_mean,
+       CASE WHEN official IS NULL THEN 'no_target'
+            WHEN coalesce(n_hours, 0) < 24 THEN 'incomplete'
+            WHEN latest_max = smp_max AND latest_min = smp_min AND abs(latest_mean - smp_mean) < 0.006 THEN 'current'
+            WHEN first_max = smp_max AND first_min = smp_min AND abs(first_mean - smp_mean) < 0.006 THEN 'outdated'
+            ELSE 'unexplained' END AS status
+FROM keys k LEFT JOIN days d ON d.grid_id = k.grid_id AND d.date = k.date LEFT JOIN official o ON o.grid_id = k.grid_id AND o.date = k.date
+"""
+
+# Prices are known in steps: after each publication the newest hour so far, until the next one.
+STATION_PRICE_ASOF_SQL = f"""
+WITH p AS (
+  SELECT grid_id, published_at, smp, CAST(trade_date AS TIMESTAMP) + hour_ending * INTERVAL 1 HOUR AS price_hour
+  FROM hourly_smp WHERE {_USABLE}
+),
+steps AS (
+  SELECT DISTINCT grid_id, published_at AS since,
+         max({{'price_hour': price_hour, 'published_at': published_at, 'smp': smp}}) OVER (PARTITION BY grid_id ORDER BY published_at) AS best
+  FROM p
+)
+SELECT o.area, o.grid_id, o.datetime, o.received_at, o.temp, s.best.price_hour AS price_hour, s.best.published_at AS published_at, s.best.smp AS smp
+FROM station_obs o ASOF LEFT JOIN steps s ON o.grid_id = s.grid_id AND o.received_at >= s.since
+"""

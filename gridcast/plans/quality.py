@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from gridcast.functions.scalar import TEMP_SENTINEL, nan_to_null
 from gridcast.operators.stations import latest_per_key, latest_readings
 from gridcast.session import run_name
+from gridcast.sources.csv_ingest import ingest_csv
 from gridcast.sources.store import materialise
-from gridcast.sources.tables import MEASURES, read_table
+from gridcast.sources.tables import MEASURES, STATION_OBS_SCHEMA, read_table
 
 TEMP_RANGE = (-60.0, 60.0)
 HUMID_RANGE = (0.0, 100.0)
@@ -64,6 +65,14 @@ def station_obs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(spark, clean, job, "readings", partition_cols=["date"]).drop("date")
 
 
+def station_csv_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Raw station reports from the CSV files below ``path``, written as a typed
+    table with damaged lines in a quarantine; returns both, the damaged lines as
+    ``bad_line``."""
+    good, damaged = ingest_csv(spark, path, STATION_OBS_SCHEMA, "station_csv_ingest")
+    return good.unionByName(damaged, allowMissingColumns=True)
+
+
 def checks() -> dict:
     """Named data-quality checks; each is true where a raw report fails it."""
     return {
