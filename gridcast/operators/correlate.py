@@ -68,7 +68,7 @@ def best_lag(df: DataFrame, xs: Sequence[str], y: str, max_lag: int, keys: Seque
           .where(F.col("_x").isNotNull()))
     scores = (xl.join(ys, [*keys, time], "inner")
               .groupBy(*keys, name, "k")
-              .agg(F.sum((F.col("_x") * F.col("_y")).cast("decimal(38,10)")).cast("double").alias("score")))
+              .agg(F.sum(F.col("_x") * F.col("_y")).alias("score")))
     best = scores.groupBy(*keys, name).agg(F.max(F.struct("score", "k")).alias("_b"))
     found = best.select(*keys, name, F.col("_b.k").cast("int").alias("best_lag"), F.col("_b.score").alias("score"))
     names = df.select(*keys).distinct().select(

@@ -65,8 +65,10 @@ def lag_features(df: DataFrame, spec: FeatureSpec, keys: Sequence[str], time: st
 
 def latest_features(df: DataFrame, spec: FeatureSpec, keys: Sequence[str], time: str,
                     name: str = "features") -> DataFrame:
-    """The window at each series' last position: the scoring input shared by every horizon."""
-    out = lag_windows(df, spec, keys, time, name).where(F.col("_pos") == F.col("_n") - 1)
+    """The window at each series' last position: the scoring input shared by
+    every horizon. A series shorter than the window has no row."""
+    depth = max(d for _, d in spec)
+    out = lag_windows(df, spec, keys, time, name).where((F.col("_pos") == F.col("_n") - 1) & (F.col("_pos") >= depth))
     return out.select(*keys, F.col(time).alias("origin"), name)
 
 

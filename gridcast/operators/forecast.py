@@ -166,12 +166,12 @@ def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
         both = train.withColumn("_is_valid", F.lit(False)).unionByName(valid.withColumn("_is_valid", F.lit(True)))
         model = _regressor(params, params.max_rounds, weight_col, "_is_valid").fit(both)
         return FitResult(model, model.getNumTrees)
-    rounds = min(max(initial_rounds(params), first_rounds or 0), params.max_rounds)
+    rounds = min(max(first_rounds or initial_rounds(params), params.patience + 1), params.max_rounds)
     while True:
         model = _regressor(params, rounds, weight_col, None).fit(train)
         curve = validation_curve(model, valid, params.loss)
         stop, best = patience_stop(curve, params.patience)
-        if stop < len(curve) or rounds >= params.max_rounds:
+        if stop - best >= params.patience or rounds >= params.max_rounds:
             return FitResult(model, best, curve)
         rounds = min(rounds * 2, params.max_rounds)
 

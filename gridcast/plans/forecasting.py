@@ -107,8 +107,10 @@ def samples_for(table: DataFrame, window, target: str, horizons: list[int]) -> D
 
 
 def with_weights(samples: DataFrame, weights: DataFrame) -> DataFrame:
-    """Labelled samples with their series' weight and the feature vector."""
-    return vectorise(samples.where(F.col("label").isNotNull()).join(weights, KEYS))
+    """Labelled samples with their series' weight and the feature vector. A
+    sample from before a feature's first value is left out, not taken as 0."""
+    complete = F.col("label").isNotNull() & ~F.exists("features", lambda x: x.isNull())
+    return vectorise(samples.where(complete).join(weights, KEYS))
 
 
 def scoring_rows(table: DataFrame, window) -> DataFrame:
@@ -354,8 +356,9 @@ def direct_models(spark: SparkSession, data_dir: str, table: DataFrame, targets:
     holdout 'train' origins and stopped on the last 30 'valid' origins;
     each predicts from the latest window. Returns (grid_id, target,
     horizon, target_date, prediction, valid_mae) and writes the
-    per-horizon validation losses. Where the history is too short to train a
-    horizon, its rows have a NULL prediction."""
+    per-horizon validation losses. Every grid has a row per target and horizon;
+    the prediction is NULL where the history is too short to train the horizon,
+    or the grid's own too short for a window."""
     trials = read_table(spark, data_dir, "tuning_trials").dropDuplicates(["trial_id"])
     pred_root, loss_root = work_path(spark, job, "predictions"), work_path(spark, job, "losses")
     scoring = scoring_rows(table, SUPPLY_WINDOW).select("grid_id", "origin", "vec").cache()
@@ -391,7 +394,8 @@ def direct_models(spark: SparkSession, data_dir: str, table: DataFrame, targets:
                  fit_parallelism(spark, parallelism))
     for frame in (f for by_horizon in frames.values() for f in by_horizon.values()):
         frame.unpersist()
-    wanted = (scoring.select("grid_id", "origin", F.explode(F.array(*map(F.lit, targets))).alias("target"))
+    ends = table.groupBy("grid_id").agg(F.max("date").alias("origin"))
+    wanted = (ends.select("grid_id", "origin", F.explode(F.array(*map(F.lit, targets))).alias("target"))
               .select("*", F.explode(F.array(*map(F.lit, HORIZONS))).alias("horizon"))
               .select("grid_id", "target", "horizon", F.date_add("origin", F.col("horizon")).alias("target_date")))
     if not rounds:
@@ -408,7 +412,7 @@ def direct_models(spark: SparkSession, data_dir: str, table: DataFrame, targets:
 def direct_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply and the three daily temperatures, each horizon 7..34 by its own model."""
     job = run_name("direct_forecast")
-    return direct_models(spark, data_dir, model_table(spark, data_dir, job), DRIVERS, job)
+    return direct_models(spark, data_dir, model_table(spark, data_dir, job), DRIVERS, job, patience=10)
 
 
 def single_model_all_horizons(spark: SparkSession, data_dir: str) -> DataFrame:

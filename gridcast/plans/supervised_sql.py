@@ -40,7 +40,7 @@ FROM win WHERE pos >= 27
 
 LATEST_FEATURES_SQL = _SPINE + """
 SELECT grid_id, date AS origin, CAST(generate_subscripts(v, 1) - 1 AS INTEGER) AS j, unnest(v) AS value
-FROM win WHERE pos = n - 1
+FROM win WHERE pos = n - 1 AND pos >= 27
 """
 
 HORIZON_LABELS_SQL = _SPINE + """
