@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.batches import slices
 
-BASE = 0x9E3779B97F4A7C15
-UNBASE = pow(BASE, -1, 2 ** 64)
+#: Bases of two independent hashes.
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Windows worked on at once, which bounds the memory of a long text.
 TILE = 1 << 18
 RUNS = pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())]))
@@ -31,14 +31,14 @@ def _powers(base: int, n: int = TILE + (1 << 10)) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-RISING, FALLING = _powers(BASE), _powers(UNBASE)
+RISING, FALLING = [_powers(b) for b in BASES], [_powers(pow(b, -1, 2 ** 64)) for b in BASES]
 
 
-def gram_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
+def gram_hashes(symbols: np.ndarray, n: int, base: int = 0) -> np.ndarray:
     """A hash of every run of ``n`` symbols, the same wherever it stands."""
     sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * FALLING[:len(symbols)], out=sums[1:])
-    found = (sums[n:] - sums[:-n]) * RISING[:len(sums) - n]
+    np.cumsum(symbols * FALLING[base][:len(symbols)], out=sums[1:])
+    found = (sums[n:] - sums[:-n]) * RISING[base][:len(sums) - n]
     found ^= found >> np.uint64(32)
     found *= np.uint64(0xD6E8FEB86659FD93)
     return found ^ (found >> np.uint64(32))

@@ -72,7 +72,7 @@ def _hash_windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "piece", repeats.TILE):
             text, owner, within, at = _windows(part.column("piece").to_pylist(), window)
-            hashes = [pa.array(repeats.gram_hashes(table[text], window)[at].view(np.int64)) for table in (BYTES, MORE_BYTES)]
+            hashes = [pa.array(repeats.gram_hashes(table[text], window, base)[at].view(np.int64)) for base, table in enumerate((BYTES, MORE_BYTES))]
             yield pa.RecordBatch.from_arrays([part.column("piece_key").take(pa.array(owner)), part.column("n").take(pa.array(owner)),
                                               pa.array(within.astype(np.int32)), *hashes], ["piece_key", "n", "first", "hash", "more_hash"])
     return run
@@ -165,9 +165,12 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, window: int = 200
              .mapInArrow(_sort_buckets(window, block_bytes), "piece_key long, first int, last int"))
     if not open_keys.where("large").isEmpty():
         found = found.unionByName(_split_buckets(spark, buckets(large=True), window, job))
-    again = pieces.select("doc_id", "text_key", "start", "piece_key").join(found, "piece_key").select(
-        "doc_id", "text_key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("stop"))
-    changed = (repeats.with_texts(level.drop("runs"), again, ["start", "stop"])
+    # One row per piece, so that its copies don't multiply; as a written table, so that Spark can split a piece with very many.
+    found = materialise(spark, found.groupBy("piece_key").agg(F.collect_list(F.struct("first", "last")).alias("found")), job, "found")
+    shifted = F.transform("found", lambda f: F.struct((F.col("start") + f["first"]).alias("start"), (F.col("start") + f["last"]).alias("stop")))
+    again = (pieces.select("doc_id", "text_key", "start", "piece_key").join(found, "piece_key")
+             .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list(shifted)).alias("runs")))
+    changed = (level.drop("runs").join(again, ["doc_id", "text_key"])
                .mapInArrow(_cut(window), "doc_id long, text_key long, n_gone long, n_runs long, kept string").dropDuplicates(["doc_id", "text_key"]))
     gone = (F.col("copies") > 1) & (F.col("size") >= window)
     none = F.lit(0).cast("long")
