@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.plans.daily import build_daily_table
 from gridcast.plans.prices import daily_prices
 from gridcast.sources.tables import GRID_TARGETS_SCHEMA, HOURLY_SMP_SCHEMA, STATION_OBS_SCHEMA
+from gridcast.streaming import daily_incremental
 from gridcast.streaming.daily_incremental import DailyTableJob
 from gridcast.streaming.price_daily import PriceDailyJob
 from gridcast.streaming.station_daily import StationDailyJob, mark_counted, summarise_days
@@ -115,7 +116,9 @@ def test_price_stream_equals_batch(spark):
     assert got.where(F.col("date") == dt.date(2021, 3, 1)).collect()[0]["smp_max_trunc"] == 235.0
 
 
-def test_incremental_daily_table_equals_batch_over_two_runs(spark):
+@pytest.mark.parametrize("whole_every", [1, 50])
+def test_incremental_daily_table_equals_batch_over_two_runs(spark, monkeypatch, whole_every):
+    monkeypatch.setattr(daily_incremental, "WHOLE_EVERY", whole_every)
     root = tempfile.mkdtemp(prefix="daily-", dir="/tmp")
     # A fourth and fifth station appear late in grid 1, one with an earlier
     # first report than station 002, which changes the grid's selection.
@@ -137,3 +140,10 @@ def test_incremental_daily_table_equals_batch_over_two_runs(spark):
     got = job.result()
     want = build_daily_table(targets, reports, prices)
     assert _sorted(got) == _sorted(want.select(*got.columns))
+
+    # One late report has only its own grid's days recomputed.
+    late = reports.where(F.col("area") == "001").limit(1).withColumns({
+        "datetime": F.lit(dt.datetime(2021, 3, 2, 5)), "received_at": F.lit(dt.datetime(2021, 4, 1)), "temp": F.lit(30.0)}).select(*reports.columns)
+    job.process_reports(late, 100)
+    assert {tuple(r) for r in spark.read.parquet(job.path("changed")).collect()} == {(1, dt.date(2021, 3, 1)), (1, dt.date(2021, 3, 2))}
+    assert _sorted(job.result()) == _sorted(build_daily_table(targets, reports.unionByName(late), prices).select(*got.columns))
