@@ -37,3 +37,10 @@ def test_whole_pipeline(spark, make_docs, tables, odd_rows, rows):
     out = corpus_pipeline.run(spark, tables)
     assert {"shard", "slot", "text"} <= set(out.columns)
     assert (out.count() > 0) == (rows == "odd")
+
+
+def test_an_id_with_two_texts_always_keeps_the_same(spark, make_docs):
+    rows = [(1, "first text of this id", "en", "a"), (1, "second text, quite another one", "en", "a"), (2, "something else altogether here", "en", "b")]
+    kept = {tuple(sorted(r["text"] for r in corpus_pipeline.drop_near_duplicates(spark, make_docs(some), "").where("doc_id = 1").collect()))
+            for some in (rows, rows[::-1])}
+    assert len(kept) == 1 and len(kept.pop()) == 1
