@@ -23,10 +23,12 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of every near-duplicate
-    group. Documents without an id belong to no group and stay."""
+    group. Documents without an id belong to no group and stay. If an id comes
+    with several texts, the one with the least hash stays."""
     groups = simhash.near_duplicates(spark, docs)
     heads = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    least = F.struct(F.xxhash64("text"), F.xxhash64(*docs.columns))
+    kept = docs.join(heads, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), least).alias("row")).select("row.*")
     return kept.unionByName(docs.where("doc_id is null"))
 
 
