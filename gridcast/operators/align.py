@@ -97,7 +97,8 @@ def fill_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str], time: s
             "_np": F.last(known_p, ignorenulls=True).over(ahead),
         })
         p = F.col(pos).cast("double")
-        interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (p - F.col("_pp")) / (F.col("_np") - F.col("_pp"))
+        # Known rows divide by zero here; Spark may evaluate this before the choice below.
+        interp = F.col("_pv") + F.try_divide((F.col("_nv") - F.col("_pv")) * (p - F.col("_pp")), F.col("_np") - F.col("_pp"))
         value = (F.when(F.col(c).isNotNull(), F.col(c))
                  .when(F.col("_pv").isNull(), F.lit(None).cast("double"))
                  .when(F.col("_nv").isNull(), F.col("_pv"))

@@ -14,15 +14,16 @@ afterwards, so nothing grows on the driver with the number of series.
 from __future__ import annotations
 
 import math
-import posixpath
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark import SparkContext
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # LightGBM-style trial settings and how they map onto MLlib's GBTRegressor.
@@ -140,6 +141,15 @@ class FitResult:
     curve: list[float] | None = None
 
 
+#: Aggregates one series' (label, prediction, weight) to its error, lower being better.
+Metric = Callable[[Column, Column, Column], Column]
+
+
+def series_rmsse(label: Column, prediction: Column, weight: Column) -> Column:
+    """Root mean squared scaled error of a series whose weight is 1 / scale."""
+    return F.sqrt(F.avg(weight * (label - prediction) * (label - prediction)))
+
+
 def initial_rounds(params: BoostParams) -> int:
     """Rounds grown first: enough to see ``patience`` rounds past an early
     best round; grown further (doubling) only when the curve still improves."""
@@ -147,7 +157,8 @@ def initial_rounds(params: BoostParams) -> int:
 
 
 def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
-                weight_col: str | None = "weight", first_rounds: int | None = None) -> FitResult:
+                weight_col: str | None = "weight", first_rounds: int | None = None,
+                metric: Metric | None = None, series: Sequence[str] = ()) -> FitResult:
     """Fit boosted trees on ``train``, stopped on ``valid``. ``first_rounds``
     is a guess at the rounds needed, which saves refits; it changes no result.
 
@@ -158,6 +169,9 @@ def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
     longer refit (when the curve is still improving) repeats the earlier
     rounds exactly. Without it, MLlib's own rule stops at the first round
     that does not improve validation loss.
+
+    With a ``metric``, patience follows its mean over the ``series`` of
+    ``valid`` instead of the pooled loss that the trees minimise.
     """
     if valid is None:
         model = _regressor(params, params.max_rounds, weight_col, None).fit(train)
@@ -169,10 +183,10 @@ def fit_boosted(train: DataFrame, valid: DataFrame | None, params: BoostParams,
     rounds = min(max(first_rounds or initial_rounds(params), params.patience + 1), params.max_rounds)
     while True:
         model = _regressor(params, rounds, weight_col, None).fit(train)
-        curve = validation_curve(model, valid, params.loss)
+        curve = series_curve(model, valid, series, metric) if metric else validation_curve(model, valid, params.loss)
         stop, best = patience_stop(curve, params.patience)
         if stop - best >= params.patience or rounds >= params.max_rounds:
-            return FitResult(model, best, curve)
+            return FitResult(model, best, None if metric else curve)
         rounds = min(rounds * 2, params.max_rounds)
 
 
@@ -211,6 +225,28 @@ def validation_curve(model: GBTRegressionModel, df: DataFrame, loss: str = "squa
     return list(model.evaluateEachIteration(df, loss))
 
 
+def round_predictions(model: GBTRegressionModel, df: DataFrame, name: str = "by_round") -> DataFrame:
+    """Add what the ensemble predicts after each of its rounds, as an array.
+
+    Rows are read once: the model says which leaf a row reaches in every tree,
+    and the leaves' values, read from the trees' description, are added up.
+    """
+    leaves = [np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), dtype=float) for tree in model.trees]
+    values = F.lit(np.concatenate([w * v for w, v in zip(model.treeWeights, leaves)]))
+    starts = F.lit(np.cumsum([0, *map(len, leaves[:-1])], dtype="int32"))
+    out = model.transform(df.drop("prediction"), {model.leafCol: "_leaf"}).drop("prediction")
+    parts = F.transform(vector_to_array("_leaf"), lambda leaf, i: F.get(values, F.get(starts, i) + leaf.cast("int")))
+    sums = F.aggregate(parts, F.array(F.lit(0.0)), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
+    return out.withColumn(name, F.slice(sums, 2, len(leaves))).drop("_leaf")
+
+
+def series_curve(model: GBTRegressionModel, df: DataFrame, series: Sequence[str], metric: Metric) -> list[float]:
+    """Mean over the series of ``metric``, after every round (one number a round)."""
+    rounds = round_predictions(model, df).select(*series, "label", "weight", F.posexplode("by_round").alias("round", "p"))
+    each = rounds.groupBy(*series, "round").agg(metric(F.col("label"), F.col("p"), F.col("weight")).alias("error"))
+    return [r["error"] for r in each.groupBy("round").agg(F.avg("error").alias("error")).orderBy("round").collect()]
+
+
 def weight_factor(df: DataFrame, weight_col: str = "weight") -> float:
     """Mean weight of a sample set; MLlib's weighted mean loss times this is
     the plain mean of weight * loss (one small aggregate reaches the driver)."""

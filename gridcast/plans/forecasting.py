@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import align, ensemble, features, splits
-from gridcast.operators.forecast import (BoostParams, fit_boosted, fit_losses, fit_parallelism, params_from_trial,
+from gridcast.operators.forecast import (BoostParams, Metric, fit_boosted, fit_losses, fit_parallelism, params_from_trial,
                                          patience_stop, predict, run_parallel, save_fit, study_settings,
                                          trial_settings,
                                          validation_curve, vectorise, weight_factor)
 from gridcast.operators.metrics import one_step_scale
-from gridcast.plans.daily import daily_table_frame, targets_of
+from gridcast.plans.daily import build_daily_table, daily_table_frame, load_daily_inputs, targets_of
 from gridcast.plans.market import INSTRUMENTS, build_market_table, parsed_quotes
 from gridcast.plans.scoring import TARGETS, last_dates
 from gridcast.plans.supervised import daily_spine_table
@@ -39,6 +39,7 @@ TEMPS = ["temp_min", "temp_max", "temp_mean"]
 PRICES = ["smp_mean", "smp_min", "smp_max"]
 FILLED = ["supply", *TEMPS, *PRICES, *INSTRUMENTS]
 DRIVERS = ["supply", "temp_max", "temp_min", "temp_mean"]
+FORECAST_SCHEMA = "grid_id bigint, horizon int, target_date date, prediction double"
 
 
 def window_spec(cols: list[str], depth: int) -> list[tuple[str, int]]:
@@ -49,7 +50,8 @@ def window_spec(cols: list[str], depth: int) -> list[tuple[str, int]]:
 @dataclass(frozen=True)
 class EnsembleSpec:
     """How one target is forecast: window columns and depth, samples kept,
-    folds, seeds, patience and where the learner settings come from."""
+    folds, seeds, patience and where the learner settings come from. With a
+    ``metric``, patience follows its mean over the grids."""
     target: str
     window: list[tuple[str, int]]
     recent: int | None
@@ -59,6 +61,7 @@ class EnsembleSpec:
     trial_rank: int | None = None
     fixed: dict[str, str] = field(default_factory=dict)
     horizons: list[int] = field(default_factory=lambda: list(HORIZONS))
+    metric: Metric | None = None
 
 
 SPECS = {
@@ -76,11 +79,16 @@ SPECS = {
 # ---- inputs ----
 
 def model_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The model table of the input tables in ``data_dir``."""
+    return build_model_table(spark, *load_daily_inputs(spark, data_dir), read_table(spark, data_dir, "market_quotes"), job)
+
+
+def build_model_table(spark: SparkSession, targets: DataFrame, obs: DataFrame, prices: DataFrame, quotes: DataFrame,
+                      job: str) -> DataFrame:
     """Daily table with market quotes on each grid's dense daily calendar,
     written once per job (so every fit starts from files, not lineage)."""
-    daily = daily_spine_table(daily_table_frame(spark, data_dir))
-    market = build_market_table(parsed_quotes(read_table(spark, data_dir, "market_quotes")),
-                                read_table(spark, data_dir, "grid_targets"))
+    daily = daily_spine_table(build_daily_table(targets, obs, prices))
+    market = build_market_table(parsed_quotes(quotes), targets)
     table = daily.join(market.select("grid_id", "date", *INSTRUMENTS), ["grid_id", "date"], "left")
     raw = table.select("grid_id", "date", *[F.col(c).alias(f"raw_{c}") for c in FILLED], *[c for c, _ in CALENDAR])
     filled = align.fill_forward(table.select("grid_id", "date", *FILLED), FILLED, KEYS, "date")
@@ -154,7 +162,8 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
     """Forecast ``spec.target`` for every horizon: per (seed, horizon, fold)
     one model trained on the other folds and stopped on its own, predicting
     from the latest window; the forecast is the mean over seeds of the mean
-    over folds. Fold losses and their summary are written beside it.
+    over folds. Fold losses and their summary are written beside it. A horizon
+    that leaves a fold without samples has no rows.
 
     Passing the ``job`` folder of an earlier, stopped run resumes it: each
     fit writes its loss after its predictions, so fits whose loss is already
@@ -169,12 +178,17 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
     samples = with_weights(samples, series_weights(table, spec.target))
     samples = materialise(spark, samples.select("grid_id", "origin", "horizon", "fold", "vec", "label", "weight"),
                           job, "samples", partition_cols=["horizon"])
-    by_horizon = horizon_frames(samples, spec.horizons)
+    folds_of = samples.groupBy("horizon").agg(F.count_distinct("fold").alias("n")).where(F.col("n") == spec.folds)
+    trained = {r["horizon"] for r in folds_of.collect()}
+    horizons = [h for h in spec.horizons if h in trained]
+    if not horizons:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    by_horizon = horizon_frames(samples, horizons)
     scoring = scoring_rows(table, spec.window).select("grid_id", "origin", "vec").cache()
     pred_root, loss_root = work_path(spark, job, "predictions"), work_path(spark, job, "losses")
     model_root = work_path(spark, job, "models")
     chosen = trial_settings(trials, [spec.trial_rank, 0]) if spec.trial_rank is not None else {}
-    settings = {h: _settings(spec, chosen, h) for h in spec.horizons}
+    settings = {h: _settings(spec, chosen, h) for h in horizons}
 
     rounds: dict[int, int] = {}  # grown last for a neighbouring fit
 
@@ -183,7 +197,8 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
             params = params_from_trial(settings[h], BoostParams(patience=spec.patience)).with_seed(seed)
             rows = by_horizon[h]
             train, valid = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-            fit = fit_boosted(train, valid, params, first_rounds=rounds.get(h) or rounds.get(h - 1))
+            fit = fit_boosted(train, valid, params, first_rounds=rounds.get(h) or rounds.get(h - 1),
+                              metric=spec.metric, series=KEYS)
             rounds[h] = fit.n_trees + spec.patience
             pred = predict(fit, scoring).select(
                 "grid_id", F.date_add("origin", h).alias("target_date"), "prediction")
@@ -198,7 +213,7 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, spec: EnsembleSpec, jo
         return run
 
     done = finished_fits(spark, loss_root, ["seed", "horizon", "fold"])
-    run_parallel([task(s, h, f) for s in spec.seeds for h in spec.horizons for f in range(spec.folds)
+    run_parallel([task(s, h, f) for s in spec.seeds for h in horizons for f in range(spec.folds)
                   if (s, h, f) not in done],
                  fit_parallelism(spark, parallelism))
     for frame in (scoring, *by_horizon.values()):

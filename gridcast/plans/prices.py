@@ -3,10 +3,11 @@ profiles and spike counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.scalar import CLIP_HIGH, CLIP_LOW, hour_end_stamp, nan_to_null
+from gridcast.operators import align, long_series
 from gridcast.operators.asof import attach_known
 from gridcast.operators.resample import daily_clipped_stats, day_profile
 from gridcast.operators.stations import latest_per_key
@@ -125,3 +126,35 @@ def station_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "station_obs").select("area", "grid_id", "datetime", "received_at", "temp")
     prices = usable_prices(read_table(spark, data_dir, "hourly_smp")).withColumn("price_hour", hour_end_stamp("trade_date", "hour_ending"))
     return attach_known(spark, reports, prices, ["grid_id"], "received_at", "published_at", ["price_hour", "published_at", "smp"], prefer=["price_hour"])
+
+
+#: Hours of history behind a day-ahead sample, and hours that one task works on.
+WEEK_HOURS, BUCKET_HOURS = 168, 2160
+
+
+def day_ahead_samples(clean: DataFrame) -> DataFrame:
+    """One training sample per grid and hour for the price 24 hours later, from
+    ``clean`` prices (grid_id, datetime, smp): the latest known price, its mean
+    over the past week and the price at the predicted hour a week earlier.
+
+    Hours without a price take the latest earlier one, except as a label.
+    """
+    bounds = clean.groupBy(*KEYS).agg(F.min("datetime").alias("_s"), F.max("datetime").alias("_e"))
+    hourly = align.hourly_spine(bounds, KEYS, "_s", "_e").join(clean.select(*KEYS, "datetime", "smp"), [*KEYS, "datetime"], "left")
+    filled = long_series.fill_forward(hourly.withColumn("price", F.col("smp")), ["price"], KEYS, "datetime", BUCKET_HOURS, "HOUR")
+
+    def samples(rows: DataFrame, keys: list[str]) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy("datetime")
+        return rows.select(
+            *keys, F.col("datetime").alias("origin"), "price",
+            F.avg("price").over(w.rowsBetween(1 - WEEK_HOURS, 0)).alias("week_mean"),
+            F.lag("price", WEEK_HOURS - 24).over(w).alias("same_hour_last_week"),
+            F.lead("smp", 24).over(w).alias("label"), F.row_number().over(w).alias("_n"),
+        ).where((F.col("_n") >= WEEK_HOURS) & F.col("label").isNotNull()).drop("_n")
+
+    return long_series.in_buckets(filled, KEYS, "datetime", BUCKET_HOURS, WEEK_HOURS - 1, 24, samples, "HOUR", "origin")
+
+
+def day_ahead_price_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training samples for a day-ahead forecast of every hourly price."""
+    return day_ahead_samples(clean_prices(read_table(spark, data_dir, "hourly_smp")))

@@ -82,3 +82,23 @@ steps AS (
 SELECT o.area, o.grid_id, o.datetime, o.received_at, o.temp, s.best.price_hour AS price_hour, s.best.published_at AS published_at, s.best.smp AS smp
 FROM station_obs o ASOF LEFT JOIN steps s ON o.grid_id = s.grid_id AND o.received_at >= s.since
 """
+
+DAY_AHEAD_PRICE_SAMPLES_SQL = _CLEAN + """,
+spine AS (
+  SELECT grid_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS datetime
+  FROM (SELECT grid_id, min(datetime) AS lo, max(datetime) AS hi FROM clean GROUP BY grid_id)
+), filled AS (
+  SELECT s.grid_id, s.datetime, c.smp,
+         last_value(c.smp IGNORE NULLS) OVER (PARTITION BY s.grid_id ORDER BY s.datetime) AS price
+  FROM spine s LEFT JOIN clean c ON s.grid_id = c.grid_id AND s.datetime = c.datetime
+), framed AS (
+  SELECT grid_id, datetime AS origin, price,
+         avg(price) OVER (PARTITION BY grid_id ORDER BY datetime ROWS 167 PRECEDING) AS week_mean,
+         lag(price, 144) OVER (PARTITION BY grid_id ORDER BY datetime) AS same_hour_last_week,
+         lead(smp, 24) OVER (PARTITION BY grid_id ORDER BY datetime) AS label,
+         row_number() OVER (PARTITION BY grid_id ORDER BY datetime) AS n
+  FROM filled
+)
+SELECT grid_id, origin, price, week_mean, same_hour_last_week, label
+FROM framed WHERE n >= 168 AND label IS NOT NULL
+"""

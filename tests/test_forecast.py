@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import features
 from gridcast.operators.forecast import (BoostParams, FitResult, _regressor, fit_boosted, params_from_trial,
-                                         patience_stop, predict, vectorise)
+                                         patience_stop, predict, round_predictions, series_rmsse, vectorise)
 
 
 def test_patience_stop_picks_best_before_stop():
@@ -106,3 +106,29 @@ def test_trial_settings_resolve_by_horizon_then_target_then_best(spark):
     assert study_settings(chosen, "supply", 8, 1) == {"max_depth": "7"}
     assert study_settings(chosen, "supply", 8, 19) == {"max_depth": "6"}
     assert study_settings(chosen, "smp_max", 7, 0) is None
+
+
+def _two_effects(spark, with_b: bool, grid: int, n: int, weight: float):
+    """Made-up rows whose label follows input a strongly and, if asked, b weakly."""
+    rows = [(grid, [float(i % 2), float(i // 2 % 2)], 10.0 * (i % 2) + (2.0 * (i // 2 % 2) if with_b else 1.0), weight)
+            for i in range(n)]
+    return vectorise(spark.createDataFrame(rows, "grid_id int, features array<double>, label double, weight double"))
+
+
+def test_predictions_after_every_round(spark):
+    train = _two_effects(spark, True, 1, 40, 1.0)
+    model = _regressor(BoostParams(step_size=0.3, max_depth=2, max_bins=8), 4, "weight", None).fit(train)
+    by_round = [r["by_round"] for r in round_predictions(model, train).orderBy("features", "label").collect()]
+    for n in range(1, 5):
+        cut = [r["prediction"] for r in predict(FitResult(model, n), train).orderBy("features", "label").collect()]
+        assert [p[n - 1] for p in by_round] == pytest.approx(cut)
+
+
+def test_metric_per_series_can_stop_earlier_than_the_pooled_loss(spark):
+    train = _two_effects(spark, True, 1, 80, 1.0).cache()
+    # Input b helps the long series and harms the short one, whose errors weigh more.
+    valid = _two_effects(spark, True, 1, 88, 1.0).union(_two_effects(spark, False, 2, 8, 4.0)).cache()
+    params = BoostParams(step_size=0.3, max_depth=1, max_rounds=12, patience=3)
+    pooled = fit_boosted(train, valid, params)
+    each = fit_boosted(train, valid, params, metric=series_rmsse, series=["grid_id"])
+    assert each.n_trees == 1 < pooled.n_trees
