@@ -54,9 +54,9 @@ def text_checksum(text: Column) -> Column:
 
 
 def _string_position(value: Column) -> Column:
-    """A number that rises with the first seven bytes of a string; NULL first."""
-    head = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("long") + 1, F.lit(0).cast("long"))
+    """A number of its own for every string; NULL first. Hashes spread any set
+    of values evenly, so sources that begin alike can be cut apart too."""
+    return F.when(value.isNull(), F.lit(0).cast("long")).otherwise(F.greatest(F.shiftrightunsigned(F.xxhash64(value), 2), F.lit(1).cast("long")))
 
 
 def shard_metadata(docs: DataFrame, row: Column | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.mixing import mix_documents, mix_tokens, share_out
 from gridcast.llm.running import bucket_bits, high_bits, running_start
-from gridcast.llm.sharding import shard_documents
+from gridcast.llm.sharding import shard_documents, shard_metadata
 from tests.llm.conftest import prose
 
 
@@ -73,6 +73,18 @@ def test_shards_are_balanced_and_gapless(spark, make_docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_sources_that_begin_alike_are_cut_apart(spark, make_docs):
+    rows = [(i, prose(i, 60), "en", f"crawl-2020-{i % 2}") for i in range(400)]
+    source = {i: s for i, _, _, s in rows}
+    mixed = defaultdict(set)
+    for r in shard_documents(spark, make_docs(rows), shards=2).collect():
+        mixed[r["shard"]].add(source[r["doc_id"]])
+    # Both halves are about equal, so one cut separates them but for the documents at its edge.
+    assert len(mixed) == 2 and set.union(*mixed.values()) == set(source.values())
+    metadata = shard_metadata(make_docs(rows)).select("at").distinct().collect()
+    assert len({r["at"][0] for r in metadata}) == 2
+
+
 def test_shards_of_odd_rows(spark, make_docs, odd_rows):
     found = shard_documents(spark, make_docs(odd_rows), keep_rows=True)
     assert Counter(r["row"]["text"] for r in found.collect()) == Counter(r[1] for r in odd_rows)
