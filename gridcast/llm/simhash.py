@@ -27,10 +27,10 @@ from gridcast.session import run_name
 from gridcast.sources.store import materialise
 
 SEED = 42
-#: Distinct fingerprints that a shard should hold, and the most shards.
-SHARD_ROWS, MOST_SHARDS = 20_000, 4096
-#: Fingerprints sampled for the tree over the shards.
-TREE_SAMPLE = 50_000
+#: Distinct fingerprints that a shard should hold.
+SHARD_ROWS = 20_000
+#: Fingerprints sampled for the tree over the shards: at least so many, and so many a shard.
+TREE_SAMPLE, SHARD_SAMPLE = 50_000, 16
 #: Pairs compared at once inside a shard.
 BLOCK = 1 << 20
 
@@ -172,8 +172,8 @@ def fingerprint_links(spark: SparkSession, distinct: DataFrame, most: int) -> Da
     """Links a, b between nodes whose fingerprints differ in ``most`` bits or
     fewer. ``distinct``: fp and node, each once."""
     n = distinct.count()
-    shards = min(MOST_SHARDS, max(6, n // SHARD_ROWS))
-    share = min(1.0, TREE_SAMPLE / max(n, 1))
+    shards = max(6, n // SHARD_ROWS)
+    share = min(1.0, max(TREE_SAMPLE, SHARD_SAMPLE * shards) / max(n, 1))
     sample = distinct.where(F.pmod(F.xxhash64("fp"), F.lit(1_000_000)) < share * 1_000_000).select("fp").toPandas()["fp"]
     tree = build_tree(np.sort(sample.to_numpy(np.int64)).view(np.uint64), shards)
 
