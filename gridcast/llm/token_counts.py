@@ -72,7 +72,9 @@ class PretokenCounter:
 
 
 def _frequent_words(docs: DataFrame, sample: int, most: int) -> list[str]:
-    words = docs.where("text is not null").select("text").limit(sample).select(F.explode(F.split("text", " ")).alias("w"))
+    share = min(1.0, sample / max(docs.count(), 1))
+    chosen = docs.where("text is not null").select("text").sample(share, seed=0)
+    words = chosen.select(F.explode(F.split("text", " ")).alias("w"))
     top = words.where(F.length("w").between(1, CACHE_CHARS)).groupBy("w").count().orderBy(F.desc("count"), "w").limit(most)
     return [r["w"] for r in top.select("w").collect()]
 
