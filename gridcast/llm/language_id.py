@@ -23,6 +23,8 @@ from gridcast.sources.store import materialise
 #: Training documents a language, chosen by hash, and entries kept of each table.
 TRAIN_DOCS, MOST_WORDS, MOST_GRAMS = 20_000, 5_000, 3_000
 LONGEST = 4
+#: Parts into which terms of equal frequency are dealt when some must go.
+TIE_CELLS = 1024
 CACHE_ROWS = 200_000
 #: Words that count toward the confidence; a text's words are not independent.
 SURE_WORDS = 10
@@ -75,8 +77,15 @@ class LanguageModel:
 
 
 def _most_frequent(counts: DataFrame, by: list[str], most: int) -> DataFrame:
-    order = Window.partitionBy(*by).orderBy(F.desc("n"), "term")
-    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank")
+    """At most ``most`` terms of every group, by frequency and then by hash.
+
+    Terms are counted by frequency and hash cell, and only these cells are put
+    in order, so no task sorts all terms of a group."""
+    celled = counts.withColumn("cell", F.pmod(F.xxhash64("term"), F.lit(TIE_CELLS)))
+    cells = celled.groupBy(*by, "n", "cell").agg(F.count("*").alias("terms"))
+    until = F.sum("terms").over(Window.partitionBy(*by).orderBy(F.desc("n"), "cell"))
+    kept = cells.withColumn("until", until).where(F.col("until") <= most)
+    return celled.join(kept, [*by, "n", "cell"], "left_semi").drop("cell")
 
 
 def log_frequencies(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
