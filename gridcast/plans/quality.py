@@ -4,6 +4,8 @@ approximate profiles."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,10 +204,15 @@ def approx_temp_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 
 def approx_distinct_stations(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reporting stations per grid and day (HyperLogLog++), exact row count."""
+    """Approximate distinct reporting stations per grid and day (HyperLogLog), exact row count.
+
+    The sketch of a day takes as much memory as it has stations, up to the size
+    that ``rsd`` asks for, so a task can hold those of many grids and days.
+    """
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     obs = _obs(spark, data_dir).select("grid_id", "area", "datetime")
     return obs.groupBy("grid_id", F.to_date("datetime").alias("date")).agg(
-        F.approx_count_distinct("area", rsd).alias("n_stations"), F.count(F.lit(1)).alias("n_rows"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("area"), bits)).alias("n_stations"), F.count(F.lit(1)).alias("n_rows"))
 
 
 __all__ = ["station_obs_ingest", "station_obs_validation_report", "late_report_audit", "revision_audit",
