@@ -143,18 +143,24 @@ def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_last.received_at").alias("last_received"))
 
 
+def _digest(cols: list[str]):
+    """A hash that is equal for equal values; NULLs, which it would pass over, count by their place."""
+    return F.xxhash64(*[x for c in cols for x in (F.col(c).isNull(), F.col(c))])
+
+
 def duplicate_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid: exact repeat rows, station hours, hours with several reports, revised hours.
 
     Every step is an aggregate with a map-side partial stage, so exact
     copies collapse where they are read, before any shuffle; each later
-    step works on already reduced rows.
+    step works on already reduced rows. The few reports of a station
+    hour are told apart by 64-bit hashes, so their values and notes aren't shuffled.
     """
     obs = _obs(spark, data_dir)
-    cols = obs.columns
-    distinct_rows = obs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     key = ["grid_id", "area", "datetime"]
-    tuples = distinct_rows.groupBy(*key, *MEASURES).agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_d"))
+    hashed = obs.select(*key, _digest(MEASURES).alias("_measures"), _digest(obs.columns).alias("_row"))
+    distinct_rows = hashed.groupBy(*key, "_measures", "_row").agg(F.count(F.lit(1)).alias("_c"))
+    tuples = distinct_rows.groupBy(*key, "_measures").agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_d"))
     keys = tuples.groupBy(*key).agg(F.sum("_c").alias("_rows"), F.sum("_d").alias("_distinct"),
                                     F.count(F.lit(1)).alias("_versions"))
     return (keys.groupBy("grid_id")
