@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.session import run_name
-from gridcast.sources.store import materialise
+from gridcast.session import run_name, work_path
 
 #: How the files are written: quotes inside text are doubled, and outer spaces belong to the text.
 CSV_FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -42,5 +41,8 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, job: str, b
     following lines along.
     """
     lines = _lines(spark, path, schema, bad_line).withColumn("damaged", F.col(bad_line).isNotNull())
-    written = materialise(spark, lines, run_name(job), "lines", partition_cols=["damaged"])
+    path = work_path(spark, run_name(job), "lines")
+    # Two partitions make few files without gathering their rows first.
+    lines.write.mode("overwrite").partitionBy("damaged").parquet(path)
+    written = spark.read.schema(lines.schema).parquet(path)
     return written.where("not damaged").select(*schema.names), written.where("damaged").select(bad_line)
