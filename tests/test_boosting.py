@@ -1,5 +1,7 @@
 """Ensembles that grow side by side."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ def test_many_fits_take_hardly_more_jobs_than_one(spark):
     assert ten < 2 * one
 
 
+def test_more_rounds_of_small_fits_take_no_more_jobs(spark):
+    data = samples(spark)
+    data.count()
+    few, many = (jobs(spark, lambda: fit_together(data, [Fit(0, 0, replace(PARAMS, max_rounds=n, patience=n))])) for n in (2, 12))
+    assert many == few
+
+
 @pytest.mark.parametrize("rows", [50_000, 40])
 def test_fits_do_not_depend_on_each_other_or_on_blocks(spark, monkeypatch, rows):
     data = samples(spark)
