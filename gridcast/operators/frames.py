@@ -19,6 +19,19 @@ from gridcast.operators import align, stations
 from gridcast.operators.resample import daily_stats
 
 
+#: Tasks for each core, so that series spread evenly over the cores.
+TASKS_PER_CORE = 3
+
+
+def deal_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with each series in one task, the series spread over all cores.
+
+    For short rows that are about to grow into many, such as a grid's first and
+    last day. Adaptive execution counts their bytes before they grow and would
+    put all of them into one task, so the number of tasks is given."""
+    return df.repartition(TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def select_columns(df: DataFrame, names: Sequence[str] | None = None, span: tuple[str, str] | None = None,
                    drop: Sequence[str] = ()) -> DataFrame:
     """Keep ``names`` and/or the inclusive run of columns from ``span[0]`` to

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.scalar import calendar_columns
 from gridcast.operators import align, features, splits
+from gridcast.operators.frames import deal_series
 from gridcast.plans.daily import daily_table_frame
 
 KEYS = ["grid_id"]
@@ -25,11 +26,12 @@ N_VALID = 30
 
 def daily_spine_table(daily: DataFrame) -> DataFrame:
     """The daily table on a dense per-grid calendar from its first to its
-    last date; missing dates get NULL values and the date's calendar parts."""
+    last date; missing dates get NULL values and the date's calendar parts.
+    Grids are spread over all cores, as samples take many rows for each day."""
     bounds = daily.groupBy(*KEYS).agg(F.min("date").alias("_s"), F.max("date").alias("_e"))
-    spine = align.daily_spine(bounds, KEYS, "_s", "_e", "date")
+    spine = align.daily_spine(deal_series(bounds, KEYS), KEYS, "_s", "_e", "date")
     cal = list(calendar_columns("date"))
-    out = spine.join(daily.drop(*cal), [*KEYS, "date"], "left")
+    out = deal_series(spine.join(daily.drop(*cal), [*KEYS, "date"], "left"), KEYS)
     return out.withColumns(calendar_columns("date"))
 
 

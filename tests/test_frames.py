@@ -70,3 +70,13 @@ def test_daily_std_is_sample_deviation(spark):
     assert frames.daily_std(df, ["temp"], ["k"]).collect()[0]["temp_std"] == pytest.approx(1.0)
     one = df.where(F.col("temp") == 1.0)
     assert frames.daily_std(one, ["temp"], ["k"]).collect()[0]["temp_std"] is None
+
+
+def test_calendar_spreads_grids_over_tasks(spark):
+    from gridcast.plans.supervised import daily_spine_table
+    days = spark.createDataFrame([(g, dt.date(2021, 1, d), float(g)) for g in range(40) for d in (1, 4)], "grid_id long, date date, supply double")
+    rows = [tuple(r) for r in daily_spine_table(days).select("grid_id", F.dayofmonth("date"), "supply", F.spark_partition_id()).collect()]
+    assert sorted(r[:2] for r in rows) == [(g, d) for g in range(40) for d in range(1, 5)]
+    assert {r[0] for r in rows if r[2] == r[0]} == set(range(40))
+    tasks = {g: {r[3] for r in rows if r[0] == g} for g in range(40)}
+    assert all(len(t) == 1 for t in tasks.values()) and len(set.union(*tasks.values())) > 1
