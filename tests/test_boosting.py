@@ -1,5 +1,6 @@
 """Ensembles that grow side by side."""
 
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -21,7 +22,7 @@ def samples(spark, frames=2, n=120):
 
 
 def jobs(spark, run):
-    group = f"counted-{id(run)}"
+    group = f"counted-{uuid.uuid4()}"
     spark.sparkContext.setJobGroup(group, "counted")
     try:
         run()
