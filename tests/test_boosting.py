@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators import boosting
-from gridcast.operators.boosting import Fit, predictions
+from gridcast.operators.boosting import Fit, as_mllib, predictions
 from gridcast.operators.forecast import BoostParams, fit_together, predict, vectorise
 from gridcast.plans import forecasting
 
@@ -62,6 +62,19 @@ def test_saved_form_predicts_the_same(spark):
     assert [r["own"] for r in both] == pytest.approx([r["prediction"] for r in both])
 
 
+def test_saved_form_takes_few_calls_for_each_node(spark, monkeypatch):
+    fit = fit_together(samples(spark, 1), [Fit(0, 0, PARAMS)])[0]
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, *rest, **named: (sent.append(command), send(command, *rest, **named))[1])
+    counts = []
+    for n in (1, fit.n_trees):
+        sent.clear()
+        as_mllib(fit.model, n)
+        counts.append(sum(not c.startswith("m\n") for c in sent))  # without those that free memory
+    assert fit.n_trees > 1 and counts[1] - counts[0] < 12 * sum(len(tree.value) for tree in fit.model.trees[1:fit.n_trees])
+
+
 def test_wide_samples_stay_where_they_are(spark):
     wide = spark.createDataFrame([(1, [1.0, 2.0], 5.0)], "grid_id long, features array<double>, label double")
     weights = spark.createDataFrame([(1, 2.0)], "grid_id long, weight double")
